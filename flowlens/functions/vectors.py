@@ -1,50 +1,63 @@
-"""Distances and positions computed with plain arithmetic so they stay in generated code.
+"""Distances to a small set of fixed centres, and positions of maxima.
 
-Higher-order array functions are interpreted row by row; writing the distance to a small,
-fixed set of centres as explicit arithmetic over the feature columns keeps the whole
-assignment inside whole-stage code generation.
+Assigning a row to the nearest of k centres costs rows x k x d arithmetic.  Written as SQL
+arithmetic this becomes one enormous generated method that the JVM refuses to compile, so
+the distances are computed by an Arrow-batched pandas UDF: each task receives column
+batches of the numeric features and does the k x d work with numpy, vectorised over the
+rows of the batch.  The centres travel with the function (their size is checked when they
+are loaded).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NEAREST_SCHEMA = "cluster_id int, distance double"
 
-def squared_distance(columns: Sequence[str], center: Sequence[float]) -> Column:
-    """Squared Euclidean distance from the row's ``columns`` to one fixed ``center``.
 
-    Terms are added in column order, so the value is reproducible.
-    """
-    if len(columns) != len(center):
-        raise ValueError(f"center has {len(center)} values for {len(columns)} columns")
-    total = None
-    for name, value in zip(columns, center):
-        diff = F.col(name) - F.lit(float(value))
-        term = diff * diff
-        total = term if total is None else total + term
-    return total
+def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """(rows x k) squared Euclidean distances, summing the terms in column order."""
+    acc = np.zeros((x.shape[0], centres.shape[0]))
+    for j in range(x.shape[1]):
+        diff = x[:, j:j + 1] - centres[None, :, j]
+        acc += diff * diff
+    return acc
 
 
-def nearest_center(columns: Sequence[str], centers: Sequence[tuple[int, Sequence[float]]],
-                   decimals: int = 9) -> Column:
-    """Struct ``(cluster_id, distance)`` of the nearest centre.
+def nearest(x: np.ndarray, centres: np.ndarray, ids: np.ndarray, decimals: int = 9):
+    """Index-aligned (cluster id, unrounded distance) of the nearest centre per row.
 
-    Distances are compared after rounding to ``decimals`` places and ties go to the lowest
-    cluster id; ``distance`` is the unrounded squared distance.
+    Distances are compared after rounding to ``decimals`` places; ``argmin`` keeps the first
+    of equal values, and centres are ordered by id, so ties go to the lowest id.
     """
-    if not centers:
+    d = squared_distances(x, centres)
+    pick = np.argmin(np.round(d, decimals), axis=1)
+    return ids[pick], d[np.arange(d.shape[0]), pick]
+
+
+def nearest_center(columns: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]],
+                   decimals: int = 9) -> Column:
+    """Struct ``(cluster_id, distance)`` of the nearest centre to the row's ``columns``."""
+    if not centres:
         raise ValueError("no centres to assign to")
-    candidates = []
-    for cluster_id, center in centers:
-        d = squared_distance(columns, center)
-        candidates.append(F.struct(F.round(d, decimals).alias("rounded"),
-                                   F.lit(int(cluster_id)).alias("cluster_id"),
-                                   d.alias("distance")))
-    best = candidates[0] if len(candidates) == 1 else F.least(*candidates)
-    return F.struct(best["cluster_id"].alias("cluster_id"), best["distance"].alias("distance"))
+    ordered = sorted(centres, key=lambda t: t[0])
+    ids = np.array([int(cid) for cid, _ in ordered], dtype=np.int32)
+    matrix = np.array([list(c) for _, c in ordered], dtype=np.float64)
+    if matrix.shape[1] != len(columns):
+        raise ValueError(f"centres have {matrix.shape[1]} values for {len(columns)} columns")
+
+    @F.pandas_udf(NEAREST_SCHEMA)
+    def _nearest(features: pd.DataFrame) -> pd.DataFrame:
+        x = features.to_numpy(dtype=np.float64)
+        cid, dist = nearest(x, matrix, ids, decimals)
+        return pd.DataFrame({"cluster_id": cid, "distance": dist})
+
+    return _nearest(F.struct(*[F.col(c).cast("double").alias(c) for c in columns]))
 
 
 def argmax_position(values: Column | str) -> Column:
