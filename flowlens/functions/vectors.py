@@ -20,24 +20,22 @@ from pyspark.sql import functions as F
 NEAREST_SCHEMA = "cluster_id int, distance double"
 
 
-def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """(rows x k) squared Euclidean distances, summing the terms in column order."""
-    acc = np.zeros((x.shape[0], centres.shape[0]))
-    for j in range(x.shape[1]):
-        diff = x[:, j:j + 1] - centres[None, :, j]
-        acc += diff * diff
-    return acc
+def nearest_kernel(centres: np.ndarray, ids: np.ndarray, decimals: int = 9):
+    """Build ``f(x) -> (cluster ids, unrounded squared distances)`` for a row matrix ``x``.
 
-
-def nearest(x: np.ndarray, centres: np.ndarray, ids: np.ndarray, decimals: int = 9):
-    """Index-aligned (cluster id, unrounded distance) of the nearest centre per row.
-
-    Distances are compared after rounding to ``decimals`` places; ``argmin`` keeps the first
-    of equal values, and centres are ordered by id, so ties go to the lowest id.
+    Squared Euclidean distances sum their terms in column order.  They are compared after
+    rounding to ``decimals`` places; ``argmin`` keeps the first of equal values and centres
+    are ordered by id, so ties go to the lowest id.  The returned function is a closure over
+    numpy only, so it ships to Python workers by value.
     """
-    d = squared_distances(x, centres)
-    pick = np.argmin(np.round(d, decimals), axis=1)
-    return ids[pick], d[np.arange(d.shape[0]), pick]
+    def run(x):
+        acc = np.zeros((x.shape[0], centres.shape[0]))
+        for j in range(x.shape[1]):
+            diff = x[:, j:j + 1] - centres[None, :, j]
+            acc += diff * diff
+        pick = np.argmin(np.round(acc, decimals), axis=1)
+        return ids[pick], acc[np.arange(acc.shape[0]), pick]
+    return run
 
 
 def nearest_center(columns: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]],
@@ -50,11 +48,11 @@ def nearest_center(columns: Sequence[str], centres: Sequence[tuple[int, Sequence
     matrix = np.array([list(c) for _, c in ordered], dtype=np.float64)
     if matrix.shape[1] != len(columns):
         raise ValueError(f"centres have {matrix.shape[1]} values for {len(columns)} columns")
+    kernel = nearest_kernel(matrix, ids, decimals)
 
     @F.pandas_udf(NEAREST_SCHEMA)
     def _nearest(features: pd.DataFrame) -> pd.DataFrame:
-        x = features.to_numpy(dtype=np.float64)
-        cid, dist = nearest(x, matrix, ids, decimals)
+        cid, dist = kernel(features.to_numpy(dtype=np.float64))
         return pd.DataFrame({"cluster_id": cid, "distance": dist})
 
     return _nearest(F.struct(*[F.col(c).cast("double").alias(c) for c in columns]))
