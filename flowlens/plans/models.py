@@ -8,6 +8,7 @@ replays the dedupe shuffle and a lost executor only costs a re-read of files.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,9 +25,8 @@ from flowlens.operators import features as fe
 from flowlens.operators import metrics as met
 from flowlens.operators import profiles as prof
 from flowlens.operators.assign import assign_to_centroids
-from flowlens.operators.splits import random_split
 from flowlens.plans.common import (CENTROIDS, dataset_dir, feed, keyed_modelling_rows, split_modelling_rows)
-from flowlens.plans.saved_model import DETECTION_MODEL, flagged_modelling_rows, mapping_for
+from flowlens.plans.saved_model import DETECTION_MODEL, mapping_for
 from flowlens.session import path_exists
 from flowlens.sources.centroids import load_centroids
 from flowlens.sources.tables import feature_layout, read_table
@@ -169,7 +169,8 @@ def scorecard(assigned_features: DataFrame, flagged: DataFrame, predictions: Dat
 
 
 def _kmeans_scorecard(spark: SparkSession, root: str, fs: FeatureSet) -> DataFrame:
-    assigned = _saved_assignment(spark, root, fs)
+    assigned = materialize(spark, _saved_assignment(spark, root, fs).drop(*fs.numeric),
+                           dataset_dir(spark, root, "scored"))
     mapping = mapping_for(spark, root, assigned, fs.dictionary)
     flagged = prof.flag_by_mapping(assigned, mapping)
     preds = (flagged.join(F.broadcast(mapping.select("cluster_id", "mapped_key")), on="cluster_id", how="left")
@@ -341,12 +342,9 @@ COMPARISON_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.Stru
                                   T.StructField("metric", T.StringType()), T.StructField("value", T.DoubleType())])
 
 
-def model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """k-means (saved km_k23) against LDA against the perceptrons, in one metrics table."""
-    fs = featurized(spark, root)
-    km = _kmeans_scorecard(spark, root, fs).withColumn("model", F.lit("kmeans"))
-
-    lda = _lda_rows(spark, root, fs).withColumn("cluster_id", F.col("prediction").cast("int")).drop("prediction")
+def _lda_card(spark: SparkSession, root: str, fs: FeatureSet) -> list:
+    lda = materialize(spark, _lda_rows(spark, root, fs).withColumn("cluster_id", F.col("prediction").cast("int"))
+                      .drop("prediction", *fs.numeric), dataset_dir(spark, root, "scored"))
     k = _saved_k(spark, root)
     clusters = spark.range(k).select(F.col("id").cast("int").alias("cluster_id"))
     train_counts = prof.cluster_label_counts(lda.where(F.col("split") == "train"), by=())
@@ -355,18 +353,39 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     lda_pred = (lda_flag.join(F.broadcast(lda_map.select("cluster_id", "mapped_key")), on="cluster_id", how="left")
                 .select("split", F.coalesce(F.col("mapped_key"), F.lit(-1.0)).alias("prediction"),
                         F.col("label_key").alias("label")))
-    lda_card = scorecard(lda, lda_flag, lda_pred).withColumn("model", F.lit("lda"))
-
-    binary = _mlp_binary_scores(fs).select("split", F.col("prediction").alias("flag"), "is_anomaly")
-    multi = _mlp_multiclass_scores(fs).select("split", "prediction", F.col("label_key").alias("label"))
-    mlp = (met.roc_auc(binary).select("split", F.lit("auc").alias("metric"), F.col("auc").alias("value"))
-           .unionByName(met.weighted_f1(binary, "flag", "is_anomaly").select(
-               "split", F.lit("f1_binary").alias("metric"), F.col("f1").alias("value")))
-           .unionByName(met.weighted_f1(multi, "prediction", "label").select(
-               "split", F.lit("f1").alias("metric"), F.col("f1").alias("value")))
-           .withColumn("model", F.lit("mlp")))
-    allm = km.unionByName(lda_card).unionByName(mlp).select("model", "split", "metric", "value")
-    rows = allm.collect()
+    card = scorecard(lda, lda_flag, lda_pred)
+    return [("lda", r.split, r.metric, r.value) for r in card.collect()]
+
+
+def _mlp_binary_card(spark: SparkSession, root: str, fs: FeatureSet) -> list:
+    binary = materialize(spark, _mlp_binary_scores(fs).select("split", F.col("prediction").alias("flag"), "is_anomaly"),
+                         dataset_dir(spark, root, "scored"))
+    rows = [("auc", r.split, r.auc) for r in met.roc_auc(binary).collect()]
+    rows += [("f1_binary", r.split, r.f1) for r in met.weighted_f1(binary, "flag", "is_anomaly").collect()]
+    return [("mlp", split, metric, value) for metric, split, value in rows]
+
+
+def _mlp_multiclass_card(spark: SparkSession, root: str, fs: FeatureSet) -> list:
+    multi = materialize(spark, _mlp_multiclass_scores(fs).select("split", "prediction", F.col("label_key").alias("label")),
+                        dataset_dir(spark, root, "scored"))
+    return [("mlp", r.split, "f1", r.f1) for r in met.weighted_f1(multi, "prediction", "label").collect()]
+
+
+def model_comparison(spark: SparkSession, root: str, parallelism: int = 4) -> DataFrame:
+    """k-means (saved km_k23) against LDA against the perceptrons, in one metrics table.
+
+    The four model fits and scorings are independent Spark jobs over the same featurised
+    table, so they are submitted concurrently from driver threads.
+    """
+    fs = featurized(spark, root)
+
+    def kmeans_card() -> list:
+        return [("kmeans", r.split, r.metric, r.value) for r in _kmeans_scorecard(spark, root, fs).collect()]
+
+    tasks = [kmeans_card, lambda: _lda_card(spark, root, fs), lambda: _mlp_binary_card(spark, root, fs),
+             lambda: _mlp_multiclass_card(spark, root, fs)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = [row for part in pool.map(lambda task: task(), tasks) for row in part]
     result = spark.createDataFrame(rows, COMPARISON_SCHEMA)
     (result.withColumn("run_id", F.lit(uuid.uuid4().hex)).withColumn("written_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(dataset_dir(spark, root, "model_comparison")))
