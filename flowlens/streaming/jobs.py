@@ -40,7 +40,8 @@ def run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-_EPOCH = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+def _epoch() -> F.Column:
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
 
 
 def wall_clock_instant(col: str) -> F.Column:
@@ -49,12 +50,12 @@ def wall_clock_instant(col: str) -> F.Column:
     Event-time operators need instants; reading the wall clock as UTC keeps windows
     aligned to the wall-clock hour whatever the session time zone is.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, F.col(col)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(col)))
 
 
 def wall_clock(col: F.Column) -> F.Column:
     """Inverse of ``wall_clock_instant``: an instant back to a zone-less timestamp."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), _epoch())
 
 
 def _arrivals(stream: DataFrame, delay: str) -> DataFrame:
