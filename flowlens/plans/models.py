@@ -26,7 +26,9 @@ from flowlens.operators import metrics as met
 from flowlens.operators import profiles as prof
 from flowlens.operators.assign import assign_to_centroids
 from flowlens.plans.common import (CENTROIDS, dataset_dir, feed, keyed_modelling_rows, split_modelling_rows)
-from flowlens.plans.saved_model import DETECTION_MODEL, mapping_for
+from flowlens.plans.feed import CURRENT_RECORDS_SQL
+from flowlens.plans.saved_model import DETECTION_MODEL, NUMERIC_SQL_COLUMNS, mapping_for
+from flowlens.plans.splits import MODELLING_SQL
 from flowlens.session import path_exists
 from flowlens.sources.centroids import load_centroids
 from flowlens.sources.tables import feature_layout, read_table
@@ -438,3 +440,33 @@ def model_round_trip(spark: SparkSession, root: str, k: int = 23) -> DataFrame:
     after = spark.read.parquet(scored_path)
     return before.join(after, on="record_id", how="inner").select(
         "record_id", "split", "cluster_before", "cluster_after")
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+# The categorical and numeric columns of the connection feed in table order.
+CATEGORICAL_SQL_COLUMNS = ["protocol", "service", "conn_state", "same_endpoint", "logged_in", "guest_login"]
+
+
+def _index_sql() -> str:
+    ranks = [f"""r_{c} AS (
+  SELECT {c} AS v, (row_number() OVER (ORDER BY count(*) DESC, {c}) - 1) AS i
+  FROM ms WHERE split = 'train' AND {c} IS NOT NULL GROUP BY {c}
+)""" for c in CATEGORICAL_SQL_COLUMNS]
+    cols = [f"coalesce(r_{c}.i, (SELECT count(*) FROM r_{c}))::INTEGER AS {c}_idx" for c in CATEGORICAL_SQL_COLUMNS]
+    joins = [f"LEFT JOIN r_{c} ON ms.{c} = r_{c}.v" for c in CATEGORICAL_SQL_COLUMNS]
+    return (f"WITH {CURRENT_RECORDS_SQL}, {MODELLING_SQL},\n" + ",\n".join(ranks)
+            + "\nSELECT ms.record_id, " + ", ".join(cols) + "\nFROM ms " + " ".join(joins))
+
+
+INDEX_CATEGORIES_SQL = _index_sql()
+
+
+def _numeric_stats_sql() -> str:
+    parts = [f"""SELECT '{c}' AS column_name, count(*) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev,
+       min({c}) AS min_value, max({c}) AS max_value, count(*) FILTER (WHERE {c} = 0) AS n_zero
+FROM ms WHERE split = 'train'""" for c in NUMERIC_SQL_COLUMNS]
+    return f"WITH {CURRENT_RECORDS_SQL}, {MODELLING_SQL}\n" + "\nUNION ALL\n".join(parts)
+
+
+NUMERIC_FEATURE_STATS_SQL = _numeric_stats_sql()

@@ -16,7 +16,7 @@ from flowlens.operators import metrics as met
 from flowlens.operators import monitoring as mon
 from flowlens.operators import profiles as prof
 from flowlens.operators.assign import assign_to_centroids
-from flowlens.operators.records import current_records, scoring_rows
+from flowlens.operators.records import current_records, modelling_rows, scoring_rows
 from flowlens.plans.common import CATALOG, CENTROIDS, feed, keyed_modelling_rows, numeric_columns
 from flowlens.plans.feed import CURRENT_RECORDS_SQL
 from flowlens.plans.labels import DICTIONARY_SQL
@@ -178,7 +178,9 @@ FROM p ORDER BY cluster_id LIMIT 150
 
 def cluster_composition_report(spark: SparkSession, root: str, model: str = PROFILE_MODEL) -> DataFrame:
     """What kinds of record each cluster of a saved model holds (all modelling rows)."""
-    assigned, _ = assigned_modelling_rows(spark, root, model)
+    numeric = numeric_columns(spark, root)
+    rows = modelling_rows(feed(spark, root), numeric).select("label", *numeric)
+    assigned = assign_to_centroids(rows, numeric, _centres(spark, root, model))
     return prof.cluster_composition(assigned.select("cluster_id", "label"))
 
 
