@@ -3,8 +3,8 @@
 Lines are split and typed with column expressions (``split``, ``rlike``, ``cast``), so
 parsing runs in generated JVM code on every executor.  Two readers share the rules:
 
-* lenient (``parse_lines_lenient``): binds fields by position as the original loader did;
-  a bad number or a missing field becomes null and the line is kept;
+* lenient (``parse_lines_lenient``): binds fields by position like a schema-typed CSV read
+  in permissive mode; a bad number or a missing field becomes null and the line is kept;
 * strict (``parse_lines_strict``): a line is good only with exactly the declared number of
   fields and every continuous field a plain decimal; the others get a reason for quarantine.
 
