@@ -56,24 +56,37 @@ def cluster_composition(assigned: DataFrame, cluster: str = "cluster_id", label:
                     (F.col("_top_n") / F.col("n_rows")).alias("top_share"), "label_dist"))
 
 
-def majority_mapping(train_counts: DataFrame, clusters: DataFrame, dictionary: DataFrame,
+MAPPING_SCHEMA = "cluster_id int, mapped_label string, mapped_key double, n_train bigint, is_normal boolean"
+
+# Largest number of clusters a mapping may hold; it is broadcast to every task.
+MAX_CLUSTERS = 1_000_000
+
+
+def majority_mapping(train_counts: DataFrame, cluster_ids: list[int], dictionary: DataFrame,
                      cluster: str = "cluster_id", normal: str = NORMAL_LABEL) -> DataFrame:
     """Map each cluster to its most common training label (ties to the lowest key).
 
-    ``train_counts`` is the (cluster, label_key, n) table of training rows and ``clusters``
-    lists every cluster of the model, so clusters without training rows appear with a null
-    label and count as not normal.
+    ``train_counts`` is the (cluster, label_key, n) table of training rows and
+    ``cluster_ids`` lists every cluster of the model, so clusters without training rows
+    appear with a null label and count as not normal.  The winners are computed on the
+    cluster; only one row per cluster reaches the driver, and the mapping comes back as a
+    small local table that joins by broadcast.
     """
     best = (train_counts.groupBy(cluster)
             .agg(F.max(F.struct(F.col("n"), (-F.col("label_key")).alias("neg_key"))).alias("_best"),
                  F.sum("n").cast("bigint").alias("n_train"))
-            .select(cluster, (-F.col("_best.neg_key")).alias("mapped_key"), "n_train"))
-    names = dictionary.select(F.col("label").alias("mapped_label"), F.col("label_key").alias("mapped_key"))
-    return (clusters.join(best, on=cluster, how="left")
-            .join(F.broadcast(names), on="mapped_key", how="left")
-            .select(cluster, "mapped_label", "mapped_key",
-                    F.coalesce(F.col("n_train"), F.lit(0)).cast("bigint").alias("n_train"),
-                    F.coalesce(F.col("mapped_label") == F.lit(normal), F.lit(False)).alias("is_normal")))
+            .select(cluster, (-F.col("_best.neg_key")).alias("mapped_key"), "n_train")
+            .limit(MAX_CLUSTERS + 1).collect())
+    if len(best) > MAX_CLUSTERS:
+        raise ValueError(f"more than {MAX_CLUSTERS} clusters; refusing to build a mapping")
+    names = {float(r["label_key"]): r["label"] for r in dictionary.collect()}
+    found = {int(r[cluster]): (float(r["mapped_key"]), int(r["n_train"])) for r in best}
+    rows = []
+    for cid in sorted(set(int(c) for c in cluster_ids) | set(found)):
+        key, n = found.get(cid, (None, 0))
+        label = names.get(key) if key is not None else None
+        rows.append((cid, label, key, n, label == normal))
+    return train_counts.sparkSession.createDataFrame(rows, MAPPING_SCHEMA).withColumnRenamed("cluster_id", cluster)
 
 
 def flag_by_mapping(assigned: DataFrame, mapping: DataFrame, cluster: str = "cluster_id") -> DataFrame:

@@ -348,9 +348,8 @@ def _lda_card(spark: SparkSession, root: str, fs: FeatureSet) -> list:
     lda = materialize(spark, _lda_rows(spark, root, fs).withColumn("cluster_id", F.col("prediction").cast("int"))
                       .drop("prediction", *fs.numeric), dataset_dir(spark, root, "scored"))
     k = _saved_k(spark, root)
-    clusters = spark.range(k).select(F.col("id").cast("int").alias("cluster_id"))
     train_counts = prof.cluster_label_counts(lda.where(F.col("split") == "train"), by=())
-    lda_map = prof.majority_mapping(train_counts, clusters, fs.dictionary)
+    lda_map = prof.majority_mapping(train_counts, list(range(k)), fs.dictionary)
     lda_flag = prof.flag_by_mapping(lda, lda_map)
     lda_pred = (lda_flag.join(F.broadcast(lda_map.select("cluster_id", "mapped_key")), on="cluster_id", how="left")
                 .select("split", F.coalesce(F.col("mapped_key"), F.lit(-1.0)).alias("prediction"),

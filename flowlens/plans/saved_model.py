@@ -21,7 +21,7 @@ from flowlens.plans.common import CATALOG, CENTROIDS, feed, keyed_modelling_rows
 from flowlens.plans.feed import CURRENT_RECORDS_SQL
 from flowlens.plans.labels import DICTIONARY_SQL
 from flowlens.plans.splits import MODELLING_SQL
-from flowlens.sources.centroids import cluster_ids_frame, load_centroids
+from flowlens.sources.centroids import load_centroids
 from flowlens.sources.tables import read_table
 
 DETECTION_MODEL = "km_k23"
@@ -96,8 +96,8 @@ def assigned_modelling_rows(spark: SparkSession, root: str, model: str = DETECTI
 def mapping_for(spark: SparkSession, root: str, assigned: DataFrame, dictionary: DataFrame,
                 model: str = DETECTION_MODEL) -> DataFrame:
     train_counts = prof.cluster_label_counts(assigned.where(F.col("split") == "train"), by=())
-    clusters = cluster_ids_frame(read_table(spark, root, CENTROIDS), model)
-    return prof.majority_mapping(train_counts, clusters, dictionary)
+    cluster_ids = [cid for cid, _ in _centres(spark, root, model)]
+    return prof.majority_mapping(train_counts, cluster_ids, dictionary)
 
 
 def flagged_modelling_rows(spark: SparkSession, root: str, model: str = DETECTION_MODEL) -> DataFrame:

@@ -31,9 +31,3 @@ def load_centroids(centroid_sets: DataFrame, model_name: str,
     if len(centres) * width.pop() > max_values:
         raise ValueError(f"model {model_name!r} is larger than {max_values} values")
     return centres
-
-
-def cluster_ids_frame(centroid_sets: DataFrame, model_name: str) -> DataFrame:
-    """One row per cluster id of the model (used to list clusters that got no rows)."""
-    return (centroid_sets.where(F.col("model_name") == F.lit(model_name))
-            .select(F.col("cluster_id").cast("int").alias("cluster_id")).distinct())
