@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.labels import has_label
 from flowlens.operators.labels import label_dictionary
-from flowlens.operators.records import current_records, modelling_rows, with_clean_label
+from flowlens.operators.records import current_records, modelling_rows, no_null, with_clean_label
 from flowlens.operators.splits import random_split
 from flowlens.session import work_dir
 from flowlens.sources.tables import feature_layout, read_table
@@ -62,3 +63,33 @@ def keyed_modelling_rows(spark: SparkSession, root: str) -> tuple[DataFrame, Dat
     rows = split_modelling_rows(spark, root)
     rows = rows.join(F.broadcast(dictionary), on="label", how="left")
     return rows, dictionary
+
+
+def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table below ``folder`` and read it back.
+
+    Used where several jobs (fits, evaluations) would otherwise each replay the same long
+    lineage, including the dedupe shuffle; a lost executor then costs a re-read of files.
+    """
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def prepared_modelling_rows(spark: SparkSession, root: str,
+                            with_dictionary: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """Labelled current records written once, then split into modelling rows.
+
+    Returns (modelling rows with ``split``, ``draw`` and -- when ``with_dictionary`` --
+    ``label_key``; the dictionary or None).  The dictionary is counted over every labelled
+    current record (before the null-numeric filter and before any split) from the written
+    table, so the whole preparation costs one dedupe shuffle.
+    """
+    numeric = numeric_columns(spark, root)
+    labelled = labelled_current(spark, root).withColumn("_complete", no_null(numeric))
+    table = materialize(spark, labelled, dataset_dir(spark, root, "prepared"))
+    rows = random_split(table.where(F.col("_complete")).drop("_complete"), TRAIN_FRACTION, SPLIT_SEED)
+    if not with_dictionary:
+        return rows, None
+    dictionary = label_dictionary(table.select("label"))
+    return rows.join(F.broadcast(dictionary), on="label", how="left"), dictionary

@@ -25,7 +25,7 @@ from flowlens.operators import features as fe
 from flowlens.operators import metrics as met
 from flowlens.operators import profiles as prof
 from flowlens.operators.assign import assign_to_centroids
-from flowlens.plans.common import (CENTROIDS, dataset_dir, feed, keyed_modelling_rows, split_modelling_rows)
+from flowlens.plans.common import CENTROIDS, dataset_dir, feed, materialize, prepared_modelling_rows
 from flowlens.plans.feed import CURRENT_RECORDS_SQL
 from flowlens.plans.saved_model import DETECTION_MODEL, NUMERIC_SQL_COLUMNS, mapping_for
 from flowlens.plans.splits import MODELLING_SQL
@@ -43,18 +43,11 @@ class FeatureSet:
     categorical: list[str]
 
 
-def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as a new Parquet table below ``folder`` and read it back (cuts lineage)."""
-    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def featurized(spark: SparkSession, root: str) -> FeatureSet:
     """Fit the featuriser on training rows and write the featurised modelling rows."""
     layout = feature_layout(feed(spark, root))
     numeric, categorical = list(layout.numeric), list(layout.categorical)
-    rows, dictionary = keyed_modelling_rows(spark, root)
+    rows, dictionary = prepared_modelling_rows(spark, root)
     rows = rows.select("record_id", "split", "label", "label_key", *numeric, *categorical)
     model = fe.fit_featurizer(rows.where(F.col("split") == "train"), numeric, categorical)
     out = (model.transform(rows)
@@ -73,7 +66,8 @@ def _train(fs: FeatureSet) -> DataFrame:
 def _indexed(spark: SparkSession, root: str) -> tuple[DataFrame, list[str], list[str]]:
     layout = feature_layout(feed(spark, root))
     numeric, categorical = list(layout.numeric), list(layout.categorical)
-    rows = split_modelling_rows(spark, root).select("record_id", "split", *numeric, *categorical)
+    rows, _ = prepared_modelling_rows(spark, root, with_dictionary=False)
+    rows = rows.select("record_id", "split", *numeric, *categorical)
     return rows, numeric, categorical
 
 
@@ -115,7 +109,7 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
 def featurize_records(spark: SparkSession, root: str) -> DataFrame:
     """Fit the featuriser on train rows, save it with the label dictionary, reload both and
     featurise the modelling rows with the reloaded copy."""
-    rows, dictionary = keyed_modelling_rows(spark, root)
+    rows, dictionary = prepared_modelling_rows(spark, root)
     layout = feature_layout(feed(spark, root))
     numeric, categorical = list(layout.numeric), list(layout.categorical)
     model = fe.fit_featurizer(rows.where(F.col("split") == "train"), numeric, categorical)
@@ -271,7 +265,7 @@ def kmeans_tune(spark: SparkSession, root: str, grid=None, parallelism: int = 2)
     grid = grid or TUNE_GRID
     layout = feature_layout(feed(spark, root))
     numeric, categorical = list(layout.numeric), list(layout.categorical)
-    rows, _ = keyed_modelling_rows(spark, root)
+    rows, _ = prepared_modelling_rows(spark, root, with_dictionary=False)
     rows = rows.select("record_id", "split", "draw", *numeric, *categorical)
     train_all = rows.where(F.col("split") == "train")
     # Inner split of the training rows: the same per-record draw, rescaled to [0, 1).
@@ -407,7 +401,7 @@ def refit_with_swapped_estimator(spark: SparkSession, root: str) -> DataFrame:
     stages = chain.getStages()
     swapped = Pipeline(stages=[*stages[:-1], LDA(k=k, maxIter=20, seed=42, optimizer="online",
                                                  featuresCol="features", topicDistributionCol="topic_vec")])
-    rows, _ = keyed_modelling_rows(spark, root)
+    rows, _ = prepared_modelling_rows(spark, root, with_dictionary=False)
     rows = rows.select("record_id", "split", *numeric, *categorical)
     train = rows.where(F.col("split") == "train")
     fitted = swapped.fit(train)
@@ -420,7 +414,7 @@ def model_round_trip(spark: SparkSession, root: str, k: int = 23) -> DataFrame:
     new session and score every modelling row with both copies."""
     layout = feature_layout(feed(spark, root))
     numeric, categorical = list(layout.numeric), list(layout.categorical)
-    rows, dictionary = keyed_modelling_rows(spark, root)
+    rows, dictionary = prepared_modelling_rows(spark, root)
     rows = rows.select("record_id", "split", "label", *numeric, *categorical)
     rows = materialize(spark, rows, dataset_dir(spark, root, "round_trip_rows"))
     model = Pipeline(stages=[*fe.featurizer_stages(numeric, categorical), clu.kmeans(k)]).fit(
