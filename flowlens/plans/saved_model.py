@@ -432,3 +432,38 @@ def approx_distinct_sources_per_destination(spark: SparkSession, root: str) -> D
     """Estimated distinct sources per destination over current records."""
     cur = current_records(feed(spark, root)).select("dst_addr", "src_addr")
     return mon.approx_sources(cur)
+
+
+def cluster_numeric_profile(spark: SparkSession, root: str, model: str = PROFILE_MODEL) -> DataFrame:
+    """What each saved centre stands for: per cluster and numeric column, the mean of the
+    records assigned to it next to the centre's own value (all scorable current records)."""
+    numeric = numeric_columns(spark, root)
+    centres = _centres(spark, root, model)
+    traffic = assign_to_centroids(scoring_rows(feed(spark, root)).select(*numeric), numeric, centres)
+    wide = traffic.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"),
+                                             *[F.avg(c).alias(f"__mean_{i}") for i, c in enumerate(numeric)])
+    pairs = ", ".join(f"'{c}', __mean_{i}" for i, c in enumerate(numeric))
+    long = wide.selectExpr("cluster_id", "n", f"stack({len(numeric)}, {pairs}) AS (column_name, mean)")
+    values = spark.createDataFrame([(cid, c, float(v)) for cid, centre in centres for c, v in zip(numeric, centre)],
+                                   "cluster_id int, column_name string, center_value double")
+    return (long.join(F.broadcast(values), on=["cluster_id", "column_name"], how="left")
+            .select("cluster_id", "column_name", "n", "mean", "center_value"))
+
+
+_NUMERIC_LIST_SQL = ", ".join(NUMERIC_SQL_COLUMNS)
+_NUMERIC_NAMES_SQL = ", ".join(f"'{c}'" for c in NUMERIC_SQL_COLUMNS)
+
+CLUSTER_NUMERIC_PROFILE_SQL = f"""
+WITH {CURRENT_RECORDS_SQL},
+s AS (SELECT * FROM cur WHERE {NOT_NULL_SQL}),
+{assignment_sql('s', PROFILE_MODEL)},
+j AS (SELECT a.cluster_id, {_NUMERIC_LIST_SQL} FROM s JOIN asg a USING (record_id)),
+long AS (UNPIVOT j ON {_NUMERIC_LIST_SQL} INTO NAME column_name VALUE v),
+agg AS (SELECT cluster_id, column_name, count(*) AS n, avg(v) AS mean FROM long GROUP BY 1, 2),
+cv AS (
+  SELECT cluster_id::INTEGER AS cluster_id, unnest([{_NUMERIC_NAMES_SQL}]) AS column_name, unnest(center) AS center_value
+  FROM (SELECT DISTINCT cluster_id, center FROM centroid_sets WHERE model_name = '{PROFILE_MODEL}')
+)
+SELECT agg.cluster_id, agg.column_name, agg.n, agg.mean, cv.center_value
+FROM agg LEFT JOIN cv USING (cluster_id, column_name)
+"""

@@ -28,6 +28,7 @@ CASES = [
     (sm.hot_destination_report, sm.HOT_DESTINATION_REPORT_SQL),
     (sm.cluster_share_drift_by_day, sm.CLUSTER_SHARE_DRIFT_BY_DAY_SQL),
     (sm.top_distance_outliers, sm.TOP_DISTANCE_OUTLIERS_SQL),
+    (sm.cluster_numeric_profile, sm.CLUSTER_NUMERIC_PROFILE_SQL),
 ]
 
 
