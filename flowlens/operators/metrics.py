@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,28 +72,92 @@ def detection_rate(df: DataFrame, group: Sequence[str], flag: str = "flag") -> D
 SILHOUETTE_SCHEMA = T.StructType([T.StructField("split", T.StringType()),
                                   T.StructField("silhouette", T.DoubleType())])
 
+# Largest (groups x clusters x feature width) of cluster sums; they travel to the tasks with
+# the scoring function.
+MAX_STATS_VALUES = 2_000_000
+
+
+def _cluster_stats(df: DataFrame, features: str, cluster: str, by: str) -> dict:
+    """Per group and cluster: row count, feature-vector sum and summed squared norm.
+
+    One aggregation pass with map-side partial sums; only k x d numbers per group return.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    arr = F.col(features)
+    sq = F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v * v)
+    rows = (df.groupBy(by, cluster)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(sq).alias("psi"),
+                 Summarizer.sum(array_to_vector(arr)).alias("y"))
+            .collect())
+    width = max((len(r["y"]) for r in rows), default=0)
+    if len(rows) * max(width, 1) > MAX_STATS_VALUES:
+        raise ValueError("too many clusters x features to score the silhouette")
+    stats: dict = {}
+    for r in rows:
+        stats.setdefault(r[by], []).append((int(r[cluster]), int(r["n"]), float(r["psi"]), r["y"].toArray()))
+    return stats
+
 
 def silhouette(df: DataFrame, features: str = "features", cluster: str = "cluster_id",
                by: str = "split") -> DataFrame:
     """Mean squared-Euclidean silhouette per group, null with fewer than two clusters.
 
-    Uses MLlib's ``ClusteringEvaluator``: per-cluster sums (row count, feature sum and sum
-    of squared norms) are aggregated on the cluster and broadcast back, so the cost is
-    rows x clusters with no pairwise join.  ``features`` may be a vector or an array.
+    For a point x and a cluster C with N rows, vector sum Y and summed squared norms P, the
+    mean squared distance from x to C is |x|^2 + P/N - 2 x.Y/N.  a is that for x's own
+    cluster times N/(N-1), b the smallest over the other clusters, and the point scores
+    (b - a) / max(a, b) (0 when alone in its cluster or when a = b).  Cluster sums come from
+    one aggregation; points are then scored in Arrow batches against those sums, so the cost
+    is rows x clusters with no pairwise join, and all groups are scored in the same pass.
+    ``features`` may be a vector or an array column.
     """
-    from pyspark.ml.evaluation import ClusteringEvaluator
-    from pyspark.ml.functions import array_to_vector
-
-    feat_type = df.schema[features].dataType
-    data = df if not isinstance(feat_type, T.ArrayType) else df.withColumn(features, array_to_vector(features))
-    data = data.withColumn("_pred", F.col(cluster).cast("double"))
-    groups = data.groupBy(by).agg(F.countDistinct("_pred").alias("k")).collect()
-    evaluator = ClusteringEvaluator(featuresCol=features, predictionCol="_pred",
-                                    metricName="silhouette", distanceMeasure="squaredEuclidean")
-    out = []
-    for row in sorted(groups, key=lambda r: str(r[by])):
-        value = None
-        if row["k"] >= 2:
-            value = float(evaluator.evaluate(data.where(F.col(by) == F.lit(row[by]))))
-        out.append((row[by], value))
-    return df.sparkSession.createDataFrame(out, SILHOUETTE_SCHEMA).withColumnRenamed("split", by)
+    from pyspark.ml.functions import vector_to_array
+
+    spark = df.sparkSession
+    data = df if isinstance(df.schema[features].dataType, T.ArrayType) else \
+        df.withColumn(features, vector_to_array(F.col(features)))
+    data = data.select(F.col(by).cast("string").alias("_g"), F.col(cluster).cast("long").alias("_c"),
+                       F.col(features).alias("_x"))
+    stats = _cluster_stats(data, "_x", "_c", "_g")
+    tables = {}
+    for group, items in stats.items():
+        items = sorted(items, key=lambda t: t[0])
+        if len(items) < 2:
+            continue
+        ids = np.array([c for c, _, _, _ in items], dtype=np.int64)
+        n = np.array([m for _, m, _, _ in items], dtype=np.float64)
+        psi = np.array([p for _, _, p, _ in items])
+        y = np.vstack([v for _, _, _, v in items])
+        tables[group] = (ids, n, psi, y)
+    out = [(g, None) for g in stats if g not in tables]
+    if tables:
+        score = _point_scorer(tables)
+        means = (data.where(F.col("_g").isin(list(tables)))
+                 .select("_g", score(F.col("_g"), F.col("_c"), F.col("_x")).alias("_s"))
+                 .groupBy("_g").agg(F.avg("_s").alias("s")).collect())
+        out += [(r["_g"], float(r["s"])) for r in means]
+    return spark.createDataFrame(sorted(out, key=lambda t: str(t[0])), SILHOUETTE_SCHEMA).withColumnRenamed("split", by)
+
+
+def _point_scorer(tables: dict):
+    """Pandas UDF scoring each point's silhouette against its group's cluster sums."""
+
+    @F.pandas_udf("double")
+    def score(group: pd.Series, cluster: pd.Series, feats: pd.Series) -> pd.Series:
+        result = np.zeros(len(group))
+        for g in group.unique():
+            ids, n, psi, y = tables[g]
+            rows = np.flatnonzero((group == g).to_numpy())
+            x = np.vstack(feats.iloc[rows].to_numpy())
+            own = np.searchsorted(ids, cluster.iloc[rows].to_numpy())
+            d = (x * x).sum(axis=1)[:, None] + (psi / n)[None, :] - 2.0 * (x @ y.T) / n[None, :]
+            n_own = n[own]
+            a = d[np.arange(len(rows)), own] * n_own / np.maximum(n_own - 1.0, 1.0)
+            d[np.arange(len(rows)), own] = np.inf
+            b = d.min(axis=1)
+            s = np.where(a < b, 1.0 - a / np.where(b == 0, 1.0, b), np.where(a > b, b / np.where(a == 0, 1.0, a) - 1.0, 0.0))
+            result[rows] = np.where(n_own <= 1.0, 0.0, s)
+        return pd.Series(result)
+
+    return score
