@@ -29,7 +29,7 @@ from flowlens.plans.common import CENTROIDS, dataset_dir, feed, materialize, pre
 from flowlens.plans.feed import CURRENT_RECORDS_SQL
 from flowlens.plans.saved_model import DETECTION_MODEL, NUMERIC_SQL_COLUMNS, mapping_for
 from flowlens.plans.splits import MODELLING_SQL
-from flowlens.session import path_exists
+from flowlens.sources.snapshots import SnapshotTable, current_model_path, save_model
 from flowlens.sources.centroids import load_centroids
 from flowlens.sources.tables import feature_layout, read_table
 
@@ -114,10 +114,10 @@ def featurize_records(spark: SparkSession, root: str) -> DataFrame:
     numeric, categorical = list(layout.numeric), list(layout.categorical)
     model = fe.fit_featurizer(rows.where(F.col("split") == "train"), numeric, categorical)
     folder = dataset_dir(spark, root, "featurizer")
-    model.write().overwrite().save(f"{folder}/model")
-    dictionary.coalesce(1).write.mode("overwrite").parquet(f"{folder}/dictionary")
-    loaded = PipelineModel.load(f"{folder}/model")
-    loaded_dictionary = spark.read.parquet(f"{folder}/dictionary")
+    save_model(spark, f"{folder}/model", model)
+    SnapshotTable(spark, f"{folder}/dictionary").commit(dictionary.coalesce(1), "dictionary")
+    loaded = PipelineModel.load(current_model_path(spark, f"{folder}/model"))
+    loaded_dictionary = SnapshotTable(spark, f"{folder}/dictionary").read()
     unkeyed = rows.drop("label_key")
     keyed = unkeyed.join(F.broadcast(loaded_dictionary), on="label", how="left")
     return loaded.transform(keyed).select("record_id", "split", "label_key",
@@ -197,8 +197,8 @@ def kmeans_fit(spark: SparkSession, root: str, k: int = 23) -> DataFrame:
     fs = featurized(spark, root)
     train = _train(fs)
     model = clu.kmeans(k).fit(train)
-    PipelineModel(stages=[*fs.model.stages, model]).write().overwrite().save(
-        dataset_dir(spark, root, "models", f"kmeans_k{k}"))
+    save_model(spark, dataset_dir(spark, root, "models", f"kmeans_k{k}"),
+               PipelineModel(stages=[*fs.model.stages, model]))
     return clu.centres_table(model, model.transform(train))
 
 
@@ -225,17 +225,17 @@ def _sweep(spark: SparkSession, root: str, ks, resume: bool) -> DataFrame:
     folder = dataset_dir(spark, root, "sweep")
     out = []
     for k in ks:
-        path = f"{folder}/k={k}"
-        if resume and path_exists(spark, f"{path}/metadata"):
-            model, source = KMeansModel.load(path), "saved"
+        saved = current_model_path(spark, f"{folder}/k={k}")
+        if resume and saved is not None:
+            model, source = KMeansModel.load(saved), "saved"
         else:
             model, source = clu.kmeans(k).fit(train), "fitted"
-            model.write().overwrite().save(path)
+            save_model(spark, f"{folder}/k={k}", model)
         assigned = model.transform(fs.rows)
         for split in ("train", "test"):
             part = assigned.where(F.col("split") == split)
             profile = prof.cluster_label_profile(prof.cluster_label_counts(part, by=()), by=())
-            profile.write.mode("overwrite").parquet(f"{folder}/profiles/k={k}/split={split}")
+            SnapshotTable(spark, f"{folder}/profiles/k={k}/split={split}").commit(profile, source)
         sil = clu.score_silhouette(model, test, "test")
         out.append((int(k), "euclidean", 20, 1e-4, 42, len(model.clusterCenters()), sil, source))
     return spark.createDataFrame(out, SWEEP_SCHEMA)
@@ -283,9 +283,9 @@ def kmeans_tune(spark: SparkSession, root: str, grid=None, parallelism: int = 2)
     winner = grid[best]
     chain = Pipeline(stages=[*fe.featurizer_stages(numeric, categorical), clu.kmeans(winner.k, winner.distance)])
     folder = dataset_dir(spark, root, "tuning")
-    chain.write().overwrite().save(f"{folder}/pipeline")
+    save_model(spark, f"{folder}/pipeline", chain)
     best_model = chain.fit(train_all)
-    best_model.write().overwrite().save(f"{folder}/best_model")
+    save_model(spark, f"{folder}/best_model", best_model)
     test_rows = best_model.transform(rows.where(F.col("split") == "test"))
     test_sil = clu.score_silhouette(best_model.stages[-1], test_rows.drop("cluster_id"), "test")
     out = [(c.distance, c.k, s, i == best, test_sil if i == best else None) for i, (c, s) in enumerate(scores)]
@@ -393,11 +393,11 @@ def refit_with_swapped_estimator(spark: SparkSession, root: str) -> DataFrame:
     layout = feature_layout(feed(spark, root))
     numeric, categorical = list(layout.numeric), list(layout.categorical)
     folder = dataset_dir(spark, root, "chains")
-    path = f"{folder}/kmeans_chain"
     k = _saved_k(spark, root)
-    if not path_exists(spark, f"{path}/metadata"):
-        Pipeline(stages=[*fe.featurizer_stages(numeric, categorical), clu.kmeans(k)]).write().overwrite().save(path)
-    chain = Pipeline.load(path)
+    if current_model_path(spark, f"{folder}/kmeans_chain") is None:
+        save_model(spark, f"{folder}/kmeans_chain",
+                   Pipeline(stages=[*fe.featurizer_stages(numeric, categorical), clu.kmeans(k)]))
+    chain = Pipeline.load(current_model_path(spark, f"{folder}/kmeans_chain"))
     stages = chain.getStages()
     swapped = Pipeline(stages=[*stages[:-1], LDA(k=k, maxIter=20, seed=42, optimizer="online",
                                                  featuresCol="features", topicDistributionCol="topic_vec")])
@@ -420,12 +420,12 @@ def model_round_trip(spark: SparkSession, root: str, k: int = 23) -> DataFrame:
     model = Pipeline(stages=[*fe.featurizer_stages(numeric, categorical), clu.kmeans(k)]).fit(
         rows.where(F.col("split") == "train"))
     folder = dataset_dir(spark, root, "bundles", f"kmeans_k{k}")
-    model.write().overwrite().save(f"{folder}/model")
-    dictionary.coalesce(1).write.mode("overwrite").parquet(f"{folder}/dictionary")
+    save_model(spark, f"{folder}/model", model)
+    SnapshotTable(spark, f"{folder}/dictionary").commit(dictionary.coalesce(1), "dictionary")
     before = model.transform(rows).select("record_id", "split", F.col("cluster_id").alias("cluster_before"))
     # Score with the saved copy from a new session that shares nothing but the files.
     fresh = spark.newSession()
-    loaded = PipelineModel.load(f"{folder}/model")
+    loaded = PipelineModel.load(current_model_path(fresh, f"{folder}/model"))
     fresh_rows = fresh.read.parquet(*rows.inputFiles())
     scored_path = f"{folder}/scored-{uuid.uuid4().hex[:12]}"
     (loaded.transform(fresh_rows).select("record_id", F.col("cluster_id").alias("cluster_after"))

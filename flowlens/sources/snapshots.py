@@ -62,15 +62,49 @@ class SnapshotTable:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.path}/{head.snapshot}")
 
-    def commit(self, df: DataFrame, batch_id: str, partition_by: list[str] | None = None) -> Commit:
-        """Write ``df`` as the next version and record it as the result of ``batch_id``."""
+    def latest_path(self) -> str | None:
+        """Folder of the latest committed version, or None."""
+        head = self.latest()
+        return None if head is None else f"{self.path}/{head.snapshot}"
+
+    def read_all(self) -> DataFrame | None:
+        """Every committed version together (for append-only use: one part per batch)."""
+        commits = self.commits()
+        if not commits:
+            return None
+        return self.spark.read.parquet(*[f"{self.path}/{c.snapshot}" for c in commits])
+
+    def commit_with(self, write, batch_id: str) -> Commit:
+        """Call ``write(folder)`` for a fresh folder, then record it as ``batch_id``'s result."""
         head = self.latest()
         seq = 0 if head is None else head.seq + 1
         snapshot = f"snap-{seq:08d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{snapshot}")
+        write(f"{self.path}/{snapshot}")
         entry = self.spark.createDataFrame([(seq, batch_id, snapshot)], COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/entry-{seq:08d}-{uuid.uuid4().hex[:8]}")
         return Commit(seq, batch_id, snapshot)
+
+    def commit(self, df: DataFrame, batch_id: str, partition_by: list[str] | None = None) -> Commit:
+        """Write ``df`` as the next version and record it as the result of ``batch_id``."""
+        def write(folder: str) -> None:
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(folder)
+        return self.commit_with(write, batch_id)
+
+
+def save_model(spark: SparkSession, folder: str, model, name: str = "model") -> str:
+    """Save an MLlib model or pipeline as the new version under ``folder``; returns its path.
+
+    Saving again under the same folder replaces which version is current without deleting
+    the earlier one.
+    """
+    table = SnapshotTable(spark, folder)
+    commit = table.commit_with(lambda path: model.write().save(path), name)
+    return f"{table.path}/{commit.snapshot}"
+
+
+def current_model_path(spark: SparkSession, folder: str) -> str | None:
+    """Path of the current saved version under ``folder``, or None if nothing is saved."""
+    return SnapshotTable(spark, folder).latest_path()

@@ -22,9 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.functions.labels import clean_label
 from flowlens.functions.vectors import nearest_center
 from flowlens.operators.records import no_null
-from flowlens.session import path_exists
 from flowlens.sources import capture as cap
 from flowlens.sources.descriptor import Column
+from flowlens.sources.snapshots import SnapshotTable
 
 
 def read_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -70,20 +70,27 @@ def _arrivals(stream: DataFrame, delay: str) -> DataFrame:
 def dedupe_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
     """foreachBatch body: keep each record's first arrival not already in the sink.
 
-    Within the micro-batch the earliest ingest_ts wins; ids already written by earlier
-    micro-batches are removed with an anti-join.  The batch is written to its own
-    ``batch_id=<n>`` partition with overwrite, so a replayed micro-batch replaces its own
-    output instead of duplicating it.
+    Within the micro-batch the earliest ingest_ts wins; ids written by earlier micro-batches
+    are removed with an anti-join.  Each micro-batch is committed to the sink's commit log
+    under its batch id, and a replayed micro-batch whose id is already committed is skipped,
+    so every arrival is written exactly once.
     """
     spark = batch.sparkSession
+    table = SnapshotTable(spark, sink)
+    key = f"batch-{batch_id}"
+    if key in table.committed_batches():
+        return
     w = Window.partitionBy("record_id").orderBy(F.col("ingest_ts").asc())
     first = batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    if path_exists(spark, sink):
-        seen = (spark.read.parquet(sink).where(F.col("batch_id") < F.lit(batch_id)).select("record_id"))
-        first = first.join(seen, on="record_id", how="left_anti")
-    (first.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(sink))
+    seen = table.read_all()
+    if seen is not None:
+        first = first.join(seen.select("record_id"), on="record_id", how="left_anti")
+    table.commit(first, key)
+
+
+def read_deduped(spark: SparkSession, sink: str) -> DataFrame | None:
+    """Everything the dedupe stream has committed to ``sink``."""
+    return SnapshotTable(spark, sink).read_all()
 
 
 def dedupe_stream(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:

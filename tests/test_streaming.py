@@ -44,7 +44,7 @@ def test_dedupe_keeps_first_arrival_across_restarts(spark, sf0001):
     _land(_rows(spark, sf0001, second), folder)
     jobs.run(jobs.dedupe_stream(jobs.read_stream(spark, folder, schema), sink, ckpt))
     jobs.run(jobs.dedupe_stream(jobs.read_stream(spark, folder, schema), sink, ckpt))
-    out = {r.record_id: r.label for r in spark.read.parquet(sink).collect()}
+    out = {r.record_id: r.label for r in jobs.read_deduped(spark, sink).collect()}
     assert out == {1: "first.", 2: "normal.", 3: "normal."}
 
 
