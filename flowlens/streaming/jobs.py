@@ -15,16 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from flowlens.functions.labels import clean_label
 from flowlens.functions.vectors import nearest_center
 from flowlens.operators.records import no_null
 from flowlens.sources import capture as cap
 from flowlens.sources.descriptor import Column
-from flowlens.sources.snapshots import SnapshotTable
 
 
 def read_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -67,36 +67,40 @@ def _arrivals(stream: DataFrame, delay: str) -> DataFrame:
 
 # ---------------------------------------------------------------- first arrival per record
 
-def dedupe_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
-    """foreachBatch body: keep each record's first arrival not already in the sink.
+def dedupe_stream(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Pass on the first arrival of every record to the Parquet sink at ``sink``.
 
-    Within the micro-batch the earliest ingest_ts wins; ids written by earlier micro-batches
-    are removed with an anti-join.  Each micro-batch is committed to the sink's commit log
-    under its batch id, and a replayed micro-batch whose id is already committed is skipped,
-    so every arrival is written exactly once.
+    Keyed state (one flag per record id, kept in the state store next to the checkpoint)
+    remembers which ids were already passed on; within a micro-batch the arrival with the
+    smallest ingest_ts wins.  The cost of a micro-batch grows with the batch, not with the
+    history, and the file sink plus checkpoint write every micro-batch exactly once.
     """
-    spark = batch.sparkSession
-    table = SnapshotTable(spark, sink)
-    key = f"batch-{batch_id}"
-    if key in table.committed_batches():
-        return
-    w = Window.partitionBy("record_id").orderBy(F.col("ingest_ts").asc())
-    first = batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    seen = table.read_all()
-    if seen is not None:
-        first = first.join(seen.select("record_id"), on="record_id", how="left_anti")
-    table.commit(first, key)
-
-
-def read_deduped(spark: SparkSession, sink: str) -> DataFrame | None:
-    """Everything the dedupe stream has committed to ``sink``."""
-    return SnapshotTable(spark, sink).read_all()
+    def first_arrival(key, batches, state):
+        """Per record id: emit the earliest arrival once; later arrivals only see the state."""
+        seen = state.exists
+        best, best_ts = None, None
+        for pdf in batches:
+            if seen or pdf.empty:
+                continue
+            i = int(pdf["ingest_ts"].to_numpy().argmin())
+            ts = pdf["ingest_ts"].iat[i]
+            if best is None or ts < best_ts:
+                best, best_ts = pdf.iloc[i:i + 1], ts
+        if best is not None:
+            state.update((True,))
+            yield best
+
+    out = stream.groupBy("record_id").applyInPandasWithState(
+        first_arrival, outputStructType=stream.schema, stateStructType="seen boolean",
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    return (out.writeStream.format("parquet").option("path", sink)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(availableNow=True).start())
 
 
-def dedupe_stream(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Pass on the first arrival of every record to ``sink``."""
-    return (stream.writeStream.foreachBatch(lambda df, bid: dedupe_batch(df, bid, sink))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
+    """Everything the dedupe stream has written to ``sink``."""
+    return spark.read.parquet(sink)
 
 
 # ---------------------------------------------------------------- scoring
