@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,20 +46,20 @@ def weighted_f1(df: DataFrame, prediction: str = "prediction", label: str = "lab
     """F1 per true class weighted by its share of rows.
 
     f1 = sum over true classes c of (n_c / n) * 2 * TP_c / (n_c + predicted_c); predictions
-    of classes absent from the truth only count in predicted_c.
+    of classes absent from the truth only count in predicted_c.  Everything comes from the
+    (truth, prediction) cell counts: n_c, predicted_c and n are window sums over that small
+    table, and only diagonal cells (TP_c > 0) add to the sum, so the rows are read once.
     """
     by = list(by)
     cells = df.groupBy(*by, F.col(label).alias("_t"), F.col(prediction).alias("_p")).agg(
         F.count(F.lit(1)).alias("_n"))
-    per_true = cells.groupBy(*by, F.col("_t").alias("_c")).agg(
-        F.sum("_n").alias("n_c"), F.sum(F.when(F.col("_t") == F.col("_p"), F.col("_n")).otherwise(0)).alias("tp"))
-    per_pred = cells.groupBy(*by, F.col("_p").alias("_c")).agg(F.sum("_n").alias("predicted_c"))
-    totals = cells.groupBy(*by).agg(F.sum("_n").alias("n"))
-    joined = (per_true.join(per_pred, on=[*by, "_c"], how="left")
-              .join(totals, on=by, how="left"))
-    term = (F.col("n_c") / F.col("n")) * F.lit(2.0) * F.col("tp") / (
-        F.col("n_c") + F.coalesce(F.col("predicted_c"), F.lit(0)))
-    return joined.groupBy(*by).agg(F.sum(term).cast("double").alias("f1"))
+    n_c = F.sum("_n").over(Window.partitionBy(*by, "_t"))
+    predicted_c = F.sum("_n").over(Window.partitionBy(*by, "_p"))
+    n = F.sum("_n").over(Window.partitionBy(*by))
+    scored = cells.select(*by, "_t", "_p", "_n", n_c.alias("n_c"), predicted_c.alias("predicted_c"), n.alias("n"))
+    term = F.when(F.col("_t") == F.col("_p"),
+                  (F.col("n_c") / F.col("n")) * F.lit(2.0) * F.col("_n") / (F.col("n_c") + F.col("predicted_c")))
+    return scored.groupBy(*by).agg(F.coalesce(F.sum(term), F.lit(0.0)).cast("double").alias("f1"))
 
 
 def detection_rate(df: DataFrame, group: Sequence[str], flag: str = "flag") -> DataFrame:

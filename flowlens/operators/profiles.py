@@ -47,11 +47,11 @@ def cluster_composition(assigned: DataFrame, cluster: str = "cluster_id", label:
     """What each cluster holds: size, number of labels, top label and share, label mix."""
     counts = assigned.groupBy(cluster, label).agg(F.count(F.lit(1)).alias("n"))
     mix = sorted_pairs(counts, [cluster], label)
-    totals = counts.groupBy(cluster).agg(F.sum("n").cast("bigint").alias("n_rows"),
-                                         F.count(F.lit(1)).alias("n_labels"))
-    top = mix.select(cluster, "label_dist", F.col("label_dist")[0][label].alias("top_label"),
-                     F.col("label_dist")[0]["n"].alias("_top_n"))
-    return (totals.join(top, on=cluster)
+    n_rows = F.aggregate("label_dist", F.lit(0).cast("bigint"), lambda acc, p: acc + p["n"])
+    return (mix.select(cluster, "label_dist", n_rows.alias("n_rows"),
+                       F.size("label_dist").cast("bigint").alias("n_labels"),
+                       F.col("label_dist")[0][label].alias("top_label"),
+                       F.col("label_dist")[0]["n"].alias("_top_n"))
             .select(cluster, "n_rows", "n_labels", "top_label",
                     (F.col("_top_n") / F.col("n_rows")).alias("top_share"), "label_dist"))
 
