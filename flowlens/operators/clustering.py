@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.operators.metrics import silhouette
+from flowlens.sources.snapshots import current_model_path
 
 
 def kmeans(k: int, distance: str = "euclidean", seed: int = 42, max_iter: int = 20,
@@ -79,3 +81,15 @@ def best_candidate(scores: Sequence[tuple[Candidate, float | None]]) -> int:
         cand, score = scores[i]
         return (-(score if score is not None else float("-inf")), cand.distance != "euclidean", cand.k)
     return min(range(len(scores)), key=key)
+
+
+def score_with_saved_model(df: DataFrame, folder: str) -> DataFrame:
+    """Load the current model saved under ``folder`` (a fitted pipeline or model) and score ``df``.
+
+    Models are saved as committed versions (``sources.snapshots.save_model``); the newest
+    committed one is used, so a save that stopped half-way is never loaded.
+    """
+    path = current_model_path(df.sparkSession, folder)
+    if path is None:
+        raise FileNotFoundError(f"no saved model under {folder}")
+    return PipelineModel.load(path).transform(df)

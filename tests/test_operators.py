@@ -130,3 +130,19 @@ def test_snapshot_table_skips_committed_batches(spark):
     table.commit(spark.createDataFrame([(2,)], "x int"), "b2")
     assert table.committed_batches() == {"b1", "b2"}
     assert [r.x for r in table.read().collect()] == [2]
+
+
+def test_saved_model_scores_like_the_fitted_one(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import array_to_vector
+    from flowlens.operators.clustering import kmeans, score_with_saved_model
+    from flowlens.sources.snapshots import save_model
+    pts = [([0.0, 0.0],), ([0.1, 0.2],), ([5.0, 5.0],), ([5.2, 4.9],), ([9.0, 0.0],), ([9.1, 0.3],)]
+    df = spark.createDataFrame(pts, "f array<double>").select(array_to_vector("f").alias("features"))
+    model = Pipeline(stages=[kmeans(3)]).fit(df)
+    folder = os.path.join(tempfile.mkdtemp(prefix="models-"), "km")
+    save_model(spark, folder, model)
+    save_model(spark, folder, model)
+    before = [r.cluster_id for r in model.transform(df).collect()]
+    after = [r.cluster_id for r in score_with_saved_model(df, folder).collect()]
+    assert before == after and len(set(before)) == 3
