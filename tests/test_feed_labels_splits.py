@@ -37,3 +37,17 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root, sql))
+
+
+def test_upsert_rerun_leaves_the_table_unchanged(spark, sf0001):
+    first = sorted(tuple(r) for r in feed.upsert_connection_records(spark, sf0001).collect())
+    again = sorted(tuple(r) for r in feed.upsert_connection_records(spark, sf0001).collect())
+    assert first == again
+
+
+def test_dictionary_upsert_rerun_keeps_keys(spark, sf0001):
+    first = {r.label: (r.label_key, r.first_run) for r in labels.label_dictionary_upsert(spark, sf0001).collect()}
+    again = {r.label: (r.label_key, r.first_run) for r in labels.label_dictionary_upsert(spark, sf0001).collect()}
+    assert first == again
+    keys = sorted(k for k, _ in first.values())
+    assert keys == [float(i) for i in range(len(keys))]

@@ -194,3 +194,10 @@ def test_model_comparison_has_nineteen_metrics(spark, sf0001):
     assert np.allclose(km["value_x"].fillna(-9), km["value_y"].fillna(-9))
     mlp = out[out["model"] == "mlp"]
     assert set(mlp["split"]) == {"test"} and len(mlp) == 3
+
+
+def test_swapped_estimator_gives_a_topic_per_modelling_row(spark, sf0001):
+    out = models.refit_with_swapped_estimator(spark, sf0001).toPandas()
+    rows = duck(sf0001, f"WITH {CURRENT_RECORDS_SQL}, {MODELLING_SQL} SELECT record_id FROM ms")
+    assert sorted(out["record_id"]) == sorted(rows["record_id"])
+    assert out["topic"].between(0, 22).all()
