@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from flowlens.streaming import jobs
