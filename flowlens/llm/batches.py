@@ -94,7 +94,7 @@ class TextGroup:
         cuts = cuts[(cuts > 0) & (cuts < len(self.data))]
         cuts = cuts[inside[cuts] & inside[cuts + 1]]  # a word would run on into the next text
         if len(cuts):
-            starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
+            starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
         return starts, ends, np.searchsorted(starts, self.offsets)
 
     def sums(self, positions: np.ndarray, per_item: np.ndarray) -> np.ndarray:

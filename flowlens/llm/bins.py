@@ -13,9 +13,9 @@ from collections.abc import Iterator
 #: A bin's content, and how many bins are filled that way.
 Filling = tuple[tuple[int, ...], int]
 
-#: Fillings looked at for one bin, and bins completed in the whole search. A search that ends
-#: here keeps its best packing; no item is ever left out.
-FILLINGS, STEPS = 200, 20_000
+#: Fillings tried for one bin, and the work of a whole search, about a microsecond each. A search
+#: that ends here keeps its best packing; no item is ever left out.
+FILLINGS, WORK = 30, 1_000_000
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[Filling]:
@@ -58,16 +58,17 @@ def bins_needed(counts: dict[int, int], capacity: int) -> int:
     return max(best, sum(n for x, n in counts.items() if x > capacity // 2))
 
 
-def _completions(left: dict[int, int], room: int, waste: int) -> Iterator[tuple[int, ...]]:
+def _completions(left: dict[int, int], room: int, waste: int, work: list[int]) -> Iterator[tuple[int, ...]]:
     """Ways to fill ``room`` that leave at most ``waste`` of it, large items first."""
     lengths = sorted((x for x in left if x <= room), reverse=True)
     below = [0] * (len(lengths) + 1)  # volume of this and all smaller lengths
     for i in range(len(lengths) - 1, -1, -1):
         below[i] = below[i + 1] + lengths[i] * left[lengths[i]]
     stack = [(0, room, ())]
-    looked = 0
-    while stack and looked < 50 * FILLINGS:
-        looked += 1
+    most = work[0] // 20  # no single bin may use up the search
+    while stack and most > 0:
+        most -= 1
+        work[0] -= 1
         i, free, content = stack.pop()
         while i < len(lengths) and lengths[i] > free:
             i += 1
@@ -81,7 +82,7 @@ def _completions(left: dict[int, int], room: int, waste: int) -> Iterator[tuple[
             stack.append((i + 1, free - times * lengths[i], content + (lengths[i],) * times))
 
 
-def _dominated(content: tuple[int, ...], left: dict[int, int], free: int) -> bool:
+def _dominated(content: tuple[int, ...], left: dict[int, int], available: int, free: int) -> bool:
     """Whether one remaining item could take the place of some of these and fill no less."""
     single, several = 0, 0  # bit t: one item, or several, have the sum t
     for length in content:
@@ -94,7 +95,10 @@ def _dominated(content: tuple[int, ...], left: dict[int, int], free: int) -> boo
             reach |= reach << step
             done += step
         return reach
-    others = sum(1 << x for x, n in left.items() if n > content.count(x))
+    others = available  # bit x: an item of length x stays outside
+    for length in set(content):
+        if left[length] == content.count(length):
+            others ^= 1 << length
     reach = up_to_free_more(several)
     if free:
         free -= 1
@@ -102,24 +106,25 @@ def _dominated(content: tuple[int, ...], left: dict[int, int], free: int) -> boo
     return bool(reach & others)
 
 
-def undominated(left: dict[int, int], room: int, waste: int) -> list[tuple[int, ...]]:
+def undominated(left: dict[int, int], room: int, waste: int, work: list[int]) -> list[tuple[int, ...]]:
     """Fillings of ``room`` worth trying, those with the least waste first."""
     if left.get(room):
         return [(room,)]  # a single item that fits exactly is never worse than another filling
-    found = []
-    for content in _completions(left, room, waste):
+    found, available = [], sum(1 << x for x in left)
+    for content in _completions(left, room, waste, work):
         free = room - sum(content)
-        if not _dominated(content, left, free):
+        work[0] -= 10
+        if not _dominated(content, left, available, free):
             found.append((free, len(content), content))
             if len(found) == FILLINGS or not free and len(found) >= 8:
                 break
     return [content for _, _, content in sorted(found)]
 
 
-def pack(counts: dict[int, int], capacity: int, steps: int = STEPS) -> list[Filling]:
+def pack(counts: dict[int, int], capacity: int, work: int = WORK) -> list[Filling]:
     """Pack ``counts[length]`` items of each length; lengths are from 1 to ``capacity``.
 
-    Optimal when the search ends within ``steps``, or when it meets the lower bound.
+    Optimal when the search ends within ``work``, or when it meets the lower bound.
     """
     counts = {x: n for x, n in counts.items() if n}
     best = best_fit(counts, capacity)
@@ -128,9 +133,8 @@ def pack(counts: dict[int, int], capacity: int, steps: int = STEPS) -> list[Fill
 
     # Depth first. Each entry: items left, bins filled, their volume, and the fillings so far
     # as a linked list.
-    stack = [(counts, 0, 0, None)]
-    while stack and size > bound and steps:
-        steps -= 1
+    stack, budget = [(counts, 0, 0, None)], [work]
+    while stack and size > bound and budget[0] > 0:
         left, bins, filled, path = stack.pop()
         if not left:
             if bins < size:
@@ -143,17 +147,19 @@ def pack(counts: dict[int, int], capacity: int, steps: int = STEPS) -> list[Fill
         waste = (size - 1) * capacity - volume - (bins * capacity - filled)
         if waste < 0 or bins + bins_needed_quickly(left, capacity) >= size:
             continue
+        budget[0] -= len(left)
         largest = max(left)
         rest = dict(left)
         rest[largest] -= 1
         children = []
-        for content in undominated({x: n for x, n in rest.items() if n}, capacity - largest, waste):
+        for content in undominated({x: n for x, n in rest.items() if n}, capacity - largest, waste, budget):
             content = (largest, *content)
             most = min(left[x] // content.count(x) for x in set(content))
             free = capacity - sum(content)
             most = min(most, waste // free) if free else most
             for times in dict.fromkeys((most, most // 2, 1)):
                 if times:
+                    budget[0] -= len(left) // 10
                     after = dict(left)
                     filling = _use(after, content, times)
                     children.append((after, bins + times, filled + times * sum(content), (filling, path)))

@@ -8,8 +8,9 @@ an alignment matches in order, divided by that of all shingles in either; from 0
 duplicates. The alignment only looks at the band that such a similarity allows.
 
 Equal texts are one text from the start. Candidates that share a sketch are not compared all with
-each other: each is compared with one leader, and while such a round finds links, those that are
-still apart from their leader's class get another one.
+each other but with leaders, drawn anew for each sketch; those still apart from the class of their
+leaders then get others. A text that has near duplicates shares about half of its sketches with
+each, so it meets dozens of leaders.
 
 Texts of fewer than five words have one shingle, the whole text. Null counts as an empty text, and
 empty texts are equal. Rows with a null ``doc_id`` join only texts equal to theirs. Rows that repeat
@@ -36,6 +37,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Two texts of similarity 0.8 agree in a sketch of three shingles with probability 0.5, and in at
 #: least one of 16 with 0.99999.
 SKETCHES, SKETCH_SHINGLES = 16, 3
+#: Leaders of the texts that share a sketch in each round of comparisons, and rounds.
+LEADERS, ROUNDS = 4, 2
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -178,32 +181,26 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         docs.select("doc_id", "text", _text_id(F.col("text")).alias("text_id"))
         .join(chosen, ["doc_id", "text_id"]).dropDuplicates(["text_id"])), "sequences")
 
-    links, roots, turn = None, None, 0
-    while True:
-        # The first leader is the same text for all sketches, which keeps the pairs few. Later ones
-        # differ by sketch and round, and only texts of other classes are compared with them.
+    links, roots = None, None
+    for turn in range(ROUNDS):
         placed = members.withColumn("root", F.col("text_id"))
         if roots is not None:
             placed = members.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
                 "root", F.coalesce("root", "text_id"))
-        order = F.xxhash64("text_id") if not turn else F.xxhash64("text_id", "key", F.lit(turn))
-        leaders = written(placed.groupBy("key").agg(
-            F.min(F.struct(order.alias("order"), "text_id", "root", "shingles")).alias("leader")), "leaders")
+        draw = lambda k: F.min(F.struct(F.xxhash64("text_id", "key", F.lit(turn * LEADERS + k)).alias("order"),
+                                        "text_id", "root", "shingles"))
+        leaders = written(placed.groupBy("key").agg(F.array_distinct(F.array(*map(draw, range(LEADERS)))).alias("leaders"))
+                          .select("key", F.explode("leaders").alias("leader")), "leaders")
         shorter = F.least("shingles", "leader.shingles") / F.greatest("shingles", "leader.shingles")
         pairs = placed.join(leaders, "key").where(
             (F.col("root") != F.col("leader.root")) & (shorter >= least)).select(
             F.col("text_id").alias("a"), F.col("leader.text_id").alias("b")).distinct()
         found = written(_verified(pairs, sequences, least), "near-links")
-        if found.isEmpty():
-            break
         links = found if links is None else links.union(found)
-        roots, turn = components(links), turn + 1
+        roots = components(links)
 
-    documents = every.select("doc_id", "text_id")
-    if roots is not None:
-        documents = documents.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
-    else:
-        documents = documents.withColumn("root", F.col("text_id"))
+    documents = every.select("doc_id", "text_id").join(
+        roots.withColumnRenamed("node", "text_id"), "text_id", "left")
     documents = written(documents.select("doc_id", "text_id", F.coalesce("root", "text_id").alias("root")), "text-classes")
     classes = written(documents.groupBy("root").agg(F.min("doc_id").alias("class_id"),
                                                     F.count("*").alias("class_size")).where("class_size > 1"), "classes")

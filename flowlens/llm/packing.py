@@ -16,7 +16,6 @@ often as they occur. Other columns are ignored, and an empty table gives an empt
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,27 +25,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.llm.batches import WHITE_SPACE, TextGroup, span_hashes, text_groups
 from flowlens.llm.bins import pack
-from flowlens.llm.storage import map_batches, table, with_fields, written
+from flowlens.llm.storage import carried, map_batches, table, with_fields, written
 
 SEQUENCE_TOKENS, SEPARATOR = 2048, 0
 #: Pieces of one length that one task numbers.
 NUMBERED_TOGETHER = 100_000
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+#: Distinct parts of texts whose ids a Python worker remembers.
+REMEMBERED_PARTS = 2_000_000
+
+#: Kinds of byte in a text: 1 letters, 2 digits, 3 marks, 0 those that need the tokenizer itself.
+#: Of the bytes beyond ASCII only the letters from U+00C0 to U+00FF count, which start with 0xC3.
+_KIND = np.zeros(256, np.uint8)
+_KIND[0x21:0x7F] = [1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3 for b in range(0x21, 0x7F)]
+_KIND[ord("'")] = 0
+_KIND[[0xC3, *range(0x80, 0xC0)]] = 1
 
 
 class WordTokenizer:
     """Token ids of whole texts, from a tokenizer that never joins text across white space.
 
-    Such a tokenizer gives a text the ids of its words one after another, so each distinct word
-    is tokenised once. Words of plain letters, digits and marks are cut further, as the
-    tokenizer itself would cut them, and go through it many at a time.
+    Such a tokenizer cuts a text into parts (words, digits, runs of marks) and gives each its ids
+    whatever stands around it. The parts are found with numpy, and only those not seen before go
+    through the tokenizer, many at a time. Where the cuts are not certain, around apostrophes and
+    rarer characters, a part is all that stands between white space.
     """
 
-    _PLAIN = re.compile(r"[!-~ß-öø-ÿ]+")
-    _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
-
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -56,66 +61,75 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        self.words: dict[str, np.ndarray] = {}
-        self.parts: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)  # ascending hashes of parts; their ids in self.ids
+        self.begins, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32) for x in found]
 
-    def _learn_parts(self, parts: list[str]) -> None:
-        for k in range(0, len(parts), 1000):
-            some = parts[k:k + 1000]
-            ids = self._encode([" ".join(some)])[0]
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            each = np.split(ids, cuts[:-1]) if len(cuts) == len(some) else self._encode(some)
-            self.parts.update(zip(some, each))
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.words) + len(words) > REMEMBERED_WORDS:
-            self.words.clear()
-        if len(self.parts) > REMEMBERED_WORDS:
-            self.parts.clear()
-        cut, other = {}, []
-        for word in words:
-            low = word.lower()
-            if self._PLAIN.fullmatch(low) and low.isprintable():
-                cut[word] = self._PARTS.findall(low)
+    def _learn(self, hashes: np.ndarray, parts: list[str], simple: np.ndarray) -> None:
+        flat, sizes = [self.ids], np.zeros(len(parts), np.int64)
+        at = np.flatnonzero(simple)
+        for k in range(0, len(at), 2000):  # a simple part ends with its only word-end token
+            some = at[k:k + 2000]
+            ids = self._encode([" ".join([parts[i] for i in some])])[0]
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(some):
+                sizes[some] = np.diff(ends, prepend=0)
+                flat.append(ids)
             else:
-                other.append(word)
-        self._learn_parts(list({p for parts in cut.values() for p in parts} - self.parts.keys()))
-        for word, parts in cut.items():
-            self.words[word] = self.parts[parts[0]] if len(parts) == 1 else np.concatenate(
-                [self.parts[p] for p in parts])
-        self.words.update(zip(other, self._encode(other)))
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, as ``tokenizer.encode(text, add_special_tokens=False)``."""
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.words]
-        self._learn(new)
-        if len(new) < len(distinct):
-            self._learn([w for w in distinct if w not in self.words])
-        each = [self.words[w] for w in distinct]
-        sizes = np.fromiter(map(len, each), np.int64, len(each))
-        flat = np.concatenate([*each, np.zeros(0, np.uint32)])
-        begins = np.cumsum(sizes) - sizes
-        codes, offsets = coded.indices.to_numpy(), split.offsets.to_numpy()
-        offsets = offsets - offsets[0]
-        special = np.zeros(len(texts), bool)
-        for content in self.special:
-            special |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
-        for i in range(len(texts)):
-            if special[i]:
-                yield self._encode([texts[i].as_py()])[0]
-                continue
-            own = codes[offsets[i]:offsets[i + 1]]
-            size = sizes[own]
-            ends = np.cumsum(size)
-            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[own] - ends + size, size)
-            yield flat[places]
+                simple[some] = False
+        order = np.append(at[simple[at]], np.flatnonzero(~simple))
+        other = self._encode([parts[i] for i in np.flatnonzero(~simple)])
+        sizes[~simple] = [len(x) for x in other]
+        begins = np.empty(len(parts), np.int64)
+        begins[order] = len(self.ids) + np.cumsum(sizes[order]) - sizes[order]
+        self.ids = np.concatenate([*flat, *other])
+        known = np.concatenate([self.known, hashes])
+        order = np.argsort(known)
+        self.known = known[order]
+        self.begins = np.concatenate([self.begins, begins])[order]
+        self.sizes = np.concatenate([self.sizes, sizes])[order]
+
+    def _parts(self, group: TextGroup) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of all parts, whether each is simple, and each text's first part."""
+        word_starts, word_ends, _ = group.spans(WHITE_SPACE)
+        data, kind = group.data, _KIND[group.data]
+        after_c3 = np.append(False, data[:-1] == 0xC3)[:len(data)]
+        odd = (kind == 0) | (after_c3 != ((data & 0xC0) == 0x80)) | (after_c3 & ((data == 0x97) | (data == 0xB7)))
+        odd_before = np.append(0, np.cumsum(odd & ~WHITE_SPACE[data]))
+        simple_word = odd_before[word_ends] == odd_before[word_starts]
+        new = np.append(False, (kind[1:] != kind[:-1]) | (kind[1:] == 2))[:len(data)]
+        cuts = np.flatnonzero(new)
+        word = np.searchsorted(word_starts, cuts, "right") - 1
+        inside = (word >= 0) & (cuts < word_ends[word]) & (cuts > word_starts[word]) if len(word_starts) else word >= 0
+        cuts, word = cuts[inside], word[inside]
+        starts = np.sort(np.append(word_starts, cuts[simple_word[word]]))
+        word = np.searchsorted(word_starts, starts, "right") - 1
+        ends = np.minimum(word_ends[word], np.append(starts[1:], len(data)))
+        return starts, ends, simple_word[word], np.searchsorted(starts, group.offsets)
+
+    def encode(self, group: TextGroup) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts together, and where each text's begin."""
+        starts, ends, simple, cuts = self._parts(group)
+        hashes = span_hashes(group.data, starts, ends, fold_case=True)
+        distinct, first, part = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.known) > REMEMBERED_PARTS:
+            self._forget()
+        at = np.minimum(np.searchsorted(self.known, distinct), max(0, len(self.known) - 1))
+        new = self.known[at] != distinct if len(self.known) else np.ones(len(distinct), bool)
+        if new.any():
+            data, chosen = group.data.tobytes(), first[new]
+            texts = [data[a:b].decode() for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
+            self._learn(distinct[new], texts, simple[chosen])
+            at = np.searchsorted(self.known, distinct)
+        begins, sizes = self.begins[at][part], self.sizes[at][part]
+        after = np.append(0, np.cumsum(sizes))
+        return self.ids[np.arange(after[-1]) + np.repeat(begins - after[:-1], sizes)], after[cuts]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -133,13 +147,18 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOK
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _tokenizers:  # kept for the worker's next tasks
             _tokenizers[tokenizer] = WordTokenizer(tokenizer)
+        words = _tokenizers[tokenizer]
         for batch in batches:
-            for first in range(0, batch.num_rows, 2000):
-                part = batch.slice(first, 2000)
+            for group in text_groups(batch.column("text")):
                 rows: list[tuple] = []
-                texts = pc.fill_null(part.column("text"), "")
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), _tokenizers[tokenizer].encode(texts)):
-                    ids = np.append(ids, np.uint32(SEPARATOR)).astype("<u4")
+                doc_ids, texts = carried(batch, ["doc_id", "text"], group.first, group.size)
+                tokens, cuts = words.encode(group)
+                special = np.zeros(group.size, bool)
+                for content in words.special:
+                    special |= pc.fill_null(pc.match_substring(texts, content), False).to_numpy(zero_copy_only=False)
+                for k, doc_id in enumerate(doc_ids.to_pylist()):
+                    own = words._encode([texts[k].as_py()])[0] if special[k] else tokens[cuts[k]:cuts[k + 1]]
+                    ids = np.append(own, np.uint32(SEPARATOR)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), length)):
                         own = ids[start:start + length]
                         rows.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes()),
