@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.llm.storage import map_batches, table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template noscript datalist object iframe svg math audio video canvas".split())
+HIDDEN = set("head title script style template noscript datalist object iframe svg math audio video canvas".split())
 #: Block elements, with the empty lines around them.
 BLOCKS = dict.fromkeys(("address article aside body caption center dd details dialog div dt fieldset figcaption footer "
                         "form header hgroup html legend li main menu nav optgroup option search section summary "
