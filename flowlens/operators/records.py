@@ -136,6 +136,11 @@ def validate_records(feed: DataFrame, numeric: Sequence[str] | None = None) -> D
     return cur.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull())
 
 
+def fingerprint() -> Column:
+    """An aggregate that changes with the rows it covers, whatever their order."""
+    return F.concat_ws("-", F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64("*"), F.lit(2**31 - 1))))
+
+
 def merge_latest(existing: DataFrame | None, batch: DataFrame, key: str = KEY_COLUMN,
                  order: str = "ingest_ts") -> DataFrame:
     """Merge a batch into a keyed table: a row replaces the stored one only if it is later.

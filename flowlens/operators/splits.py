@@ -63,6 +63,6 @@ def stratified_sample(labelled: DataFrame, per_label: int = 1000, seed: int = 7,
     """
     counts = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("_n_l"))
     frac = F.least(F.lit(1.0), F.lit(float(per_label)) / F.col("_n_l"))
-    return (labelled.join(counts, on=label, how="inner")
+    return (labelled.join(F.broadcast(counts), on=label, how="inner")
             .where(unit_draw(key, seed) < frac)
             .drop("_n_l"))

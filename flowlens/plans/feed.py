@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,19 +181,24 @@ SELECT record_id, reason IS NULL AS is_valid, reason FROM v
 def upsert_connection_records(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed into the curated table, one batch per ingest week, and return it.
 
-    Each batch is committed with its id, so a rerun (or a resumed run after a stop) skips
-    the batches already merged and ends with the same table.
+    Each batch is committed with its id and a fingerprint of its rows, so a rerun (or a
+    resumed run after a stop) skips what is already merged, and a week that has grown since
+    is merged again.
     """
     data = feed(spark, root)
     table = SnapshotTable(spark, dataset_dir(spark, root, "curated_records"))
-    batch_key = F.date_format(F.date_trunc("week", F.col("ingest_ts")), "yyyy-MM-dd")
-    weeks = [r[0] for r in data.select(batch_key.alias("b")).distinct().orderBy("b").collect()]
+    week = F.date_trunc("week", F.col("ingest_ts")).cast("date")
+    weeks = (data.withColumn("_week", week).groupBy("_week")
+             .agg(F.struct(rec.fingerprint()).alias("rows")).orderBy("_week").collect())
     done = table.committed_batches()
-    for week in weeks:
-        batch_id = f"ingest-week-{week}"
+    for start, (rows,) in weeks:
+        batch_id = f"ingest-week-{start}-{rows}"
         if batch_id in done:
             continue
-        merged = rec.merge_latest(table.read(data.schema), data.where(batch_key == F.lit(week)))
+        # A range of ingest_ts, so that Parquet can skip the other weeks.
+        first, last = (F.lit(day).cast("timestamp_ntz") for day in (start, start + timedelta(days=7)))
+        in_week = (F.col("ingest_ts") >= first) & (F.col("ingest_ts") < last)
+        merged = rec.merge_latest(table.read(data.schema), data.where(in_week))
         table.commit(merged, batch_id)
     result = table.read(data.schema)
     return result if result is not None else data.limit(0)

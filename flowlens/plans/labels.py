@@ -121,14 +121,15 @@ def label_dictionary_upsert(spark: SparkSession, root: str, cutoff: str = RUN_ON
 
     Run 1 numbers the classes of records ingested before ``cutoff``; run 2 covers the whole
     feed, keeps every existing key and appends new classes after the largest one.  The
-    dictionary is committed after each run, and a run already committed is not repeated.
+    dictionary is committed after each run, and a run is repeated only when its rows have changed.
     """
     data = feed(spark, root)
     store = SnapshotTable(spark, dataset_dir(spark, root, "label_dictionary_runs"))
     schema = "label string, label_key double, first_run int"
     runs = [("run-1", 1, data.where(F.col("ingest_ts") < F.to_timestamp_ntz(F.lit(cutoff)))),
             ("run-2", 2, data)]
-    for batch_id, number, rows in runs:
+    for name, number, rows in runs:
+        batch_id = f"{name}-{rows.agg(rec.fingerprint()).first()[0]}"
         if batch_id in store.committed_batches():
             continue
         previous = store.read()

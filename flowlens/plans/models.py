@@ -281,7 +281,7 @@ def kmeans_tune(spark: SparkSession, root: str, grid=None, parallelism: int = 2)
     scores = [(c, clu.score_silhouette(m, val_rows, "validation")) for c, m in zip(grid, models)]
     best = clu.best_candidate(scores)
     winner = grid[best]
-    chain = Pipeline(stages=[*fe.featurizer_stages(numeric, categorical), clu.kmeans(winner.k, winner.distance)])
+    chain = Pipeline(stages=[*fe.featurizer_stages(numeric, categorical), clu.kmeans(winner.k, winner.distance, max_iter=winner.max_iter)])
     folder = dataset_dir(spark, root, "tuning")
     save_model(spark, f"{folder}/pipeline", chain)
     best_model = chain.fit(train_all)
@@ -299,6 +299,7 @@ def _saved_k(spark: SparkSession, root: str, model: str = DETECTION_MODEL) -> in
 
 
 def _lda_rows(spark: SparkSession, root: str, fs: FeatureSet) -> DataFrame:
+    base.check_non_negative(fs.rows)  # test rows too, before anything is fitted
     lda = base.fit_lda(_train(fs), _saved_k(spark, root))
     return base.topics(lda, fs.rows)
 
@@ -403,6 +404,8 @@ def refit_with_swapped_estimator(spark: SparkSession, root: str) -> DataFrame:
                                                  featuresCol="features", topicDistributionCol="topic_vec")])
     rows, _ = prepared_modelling_rows(spark, root, with_dictionary=False)
     rows = rows.select("record_id", "split", *numeric, *categorical)
+    if not rows.where(F.least(*numeric) < 0).isEmpty():
+        raise ValueError("LDA needs non-negative features; a numeric column holds a negative value")
     train = rows.where(F.col("split") == "train")
     fitted = swapped.fit(train)
     out = base.topics(fitted.stages[-1], PipelineModel(stages=fitted.stages[:-1]).transform(rows))

@@ -25,12 +25,12 @@ from flowlens.session import path_exists
 from flowlens.sources.descriptor import Column
 
 # A plain decimal: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _without_cr(line: SparkColumn) -> SparkColumn:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _field(fields: SparkColumn, i: int) -> SparkColumn:
@@ -150,14 +150,16 @@ class CaptureStore:
         return first_deliveries(manifest).join(loaded, on="file_name", how="left_anti")
 
     def load(self, manifest: DataFrame, lines: DataFrame, columns: list[Column]) -> str | None:
-        """Load the pending files of ``manifest`` as one batch; returns the batch id (or None).
+        """Load the pending files of ``manifest`` whose lines are there; returns the batch id (or None).
 
         The batch's file list is written first, so the data and the ledger entry are built
         from the same list even if the manifest changes meanwhile.
         """
         batch_id = uuid.uuid4().hex[:16]
         plan_path = f"{self.path}/_plans/batch-{batch_id}"
-        self.pending(manifest).select("file_id", "file_name").write.mode("errorifexists").parquet(plan_path)
+        arrived = lines.select("file_id").distinct()  # a manifest row may come before its lines
+        (self.pending(manifest).select("file_id", "file_name").join(arrived, on="file_id", how="left_semi")
+         .write.mode("errorifexists").parquet(plan_path))
         todo = self.spark.read.parquet(plan_path)
         if todo.isEmpty():
             return None

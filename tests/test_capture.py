@@ -9,7 +9,7 @@ import pytest
 
 from flowlens.plans import capture
 from flowlens.sources import capture as cap
-from flowlens.sources.descriptor import descriptor_columns
+from flowlens.sources.descriptor import Column, descriptor_columns
 from oracle import assert_same, duck
 
 CASES = [
@@ -58,3 +58,16 @@ def test_typed_csv_reader_on_files(spark):
     rows = sorted(df.collect(), key=lambda r: str(r.protocol))
     assert [tuple(r) for r in rows] == [(None, "icmp", None, None), (0.0, "tcp", 181.0, "normal."),
                                         (2.0, "udp", None, "normal.")]
+
+
+def test_a_file_whose_lines_come_later_is_loaded_later(spark, tmp_path):
+    manifest = spark.createDataFrame(
+        [(1, 1, "a.csv", "2026-03-02 00:00:00"), (2, 1, "b.csv", "2026-03-02 01:00:00")],
+        "file_id long, sensor_id long, file_name string, received_ts string")
+    lines = spark.createDataFrame([(1, 1, "5,x."), (2, 1, "7,y.\r")], "file_id long, line_no int, line string")
+    columns = [Column(1, "n", "continuous", "double"), Column(2, "label", "symbolic", "string")]
+    store = cap.CaptureStore(spark, str(tmp_path))
+    assert store.load(manifest, lines.where("file_id = 1"), columns)
+    assert store.load(manifest, lines.where("file_id = 1"), columns) is None
+    assert store.load(manifest, lines, columns)
+    assert sorted(r.n for r in store.records().collect()) == [5.0, 7.0]
