@@ -8,9 +8,9 @@ an alignment matches in order, divided by that of all shingles in either; from 0
 duplicates. The alignment only looks at the band that such a similarity allows.
 
 Equal texts are one text from the start. Candidates that share a sketch are not compared all with
-each other but with leaders, drawn anew for each sketch; those still apart from the class of their
-leaders then get others. A text that has near duplicates shares about half of its sketches with
-each, so it meets dozens of leaders.
+each other but with a leader, the same one for as many sketches as possible. Those still apart from
+the class of their leaders then get others, drawn anew for each sketch. A text shares about half of
+its sketches with each near duplicate, so it meets about sixteen more leaders.
 
 Texts of fewer than five words have one shingle, the whole text. Null counts as an empty text, and
 empty texts are equal. Rows with a null ``doc_id`` join only texts equal to theirs. Rows that repeat
@@ -37,8 +37,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Two texts of similarity 0.8 agree in a sketch of three shingles with probability 0.5, and in at
 #: least one of 16 with 0.99999.
 SKETCHES, SKETCH_SHINGLES = 16, 3
-#: Leaders of the texts that share a sketch in each round of comparisons, and rounds.
-LEADERS, ROUNDS = 4, 2
+#: Leaders of the texts that share a sketch, in each round of comparisons.
+LEADERS = (1, 2)
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -182,14 +182,14 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         .join(chosen, ["doc_id", "text_id"]).dropDuplicates(["text_id"])), "sequences")
 
     links, roots = None, None
-    for turn in range(ROUNDS):
+    for turn, number in enumerate(LEADERS):
         placed = members.withColumn("root", F.col("text_id"))
         if roots is not None:
             placed = members.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
                 "root", F.coalesce("root", "text_id"))
-        draw = lambda k: F.min(F.struct(F.xxhash64("text_id", "key", F.lit(turn * LEADERS + k)).alias("order"),
-                                        "text_id", "root", "shingles"))
-        leaders = written(placed.groupBy("key").agg(F.array_distinct(F.array(*map(draw, range(LEADERS)))).alias("leaders"))
+        order = lambda k: F.xxhash64("text_id", "key", F.lit(k)) if turn else F.xxhash64("text_id")
+        draw = lambda k: F.min(F.struct(order(k).alias("order"), "text_id", "root", "shingles"))
+        leaders = written(placed.groupBy("key").agg(F.array_distinct(F.array(*map(draw, range(number)))).alias("leaders"))
                           .select("key", F.explode("leaders").alias("leader")), "leaders")
         shorter = F.least("shingles", "leader.shingles") / F.greatest("shingles", "leader.shingles")
         pairs = placed.join(leaders, "key").where(
