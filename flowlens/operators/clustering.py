@@ -92,4 +92,15 @@ def score_with_saved_model(df: DataFrame, folder: str) -> DataFrame:
     path = current_model_path(df.sparkSession, folder)
     if path is None:
         raise FileNotFoundError(f"no saved model under {folder}")
-    return PipelineModel.load(path).transform(df)
+    model = PipelineModel.load(path)
+    scored = model.transform(df)
+    return with_center_distance(scored, model.stages[-1]) if isinstance(model.stages[-1], KMeansModel) else scored
+
+
+def with_center_distance(assigned: DataFrame, model: KMeansModel, features: str = "features") -> DataFrame:
+    """Add ``distance``, the squared distance between a row's features and its cluster's centre."""
+    centres = assigned.sparkSession.createDataFrame(
+        [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())], "cluster_id int, _center array<double>")
+    squares = F.zip_with(vector_to_array(F.col(features)), "_center", lambda a, b: (a - b) * (a - b))
+    return (assigned.join(F.broadcast(centres), "cluster_id", "left")
+            .withColumn("distance", F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).drop("_center"))

@@ -25,6 +25,7 @@ from flowlens.operators import features as fe
 from flowlens.operators import metrics as met
 from flowlens.operators import profiles as prof
 from flowlens.operators.assign import assign_to_centroids
+from flowlens.operators.records import scoring_rows
 from flowlens.plans.common import CENTROIDS, dataset_dir, feed, materialize, prepared_modelling_rows
 from flowlens.plans.feed import CURRENT_RECORDS_SQL
 from flowlens.plans.saved_model import DETECTION_MODEL, NUMERIC_SQL_COLUMNS, mapping_for
@@ -41,6 +42,7 @@ class FeatureSet:
     dictionary: DataFrame      # label, label_key
     numeric: list[str]
     categorical: list[str]
+    source: DataFrame          # the same rows before featurising
 
 
 def featurized(spark: SparkSession, root: str) -> FeatureSet:
@@ -54,7 +56,13 @@ def featurized(spark: SparkSession, root: str) -> FeatureSet:
            .withColumn("is_anomaly", anomaly_truth("label"))
            .select("record_id", "split", "label", "label_key", "is_anomaly", *numeric, "features"))
     table = materialize(spark, out, dataset_dir(spark, root, "featurized"))
-    return FeatureSet(table, model, dictionary, numeric, categorical)
+    return FeatureSet(table, model, dictionary, numeric, categorical, rows)
+
+
+def save_bundle(spark: SparkSession, folder: str, fs: FeatureSet, model: KMeansModel) -> None:
+    """Save a fitted model with its featuriser and label dictionary, so that it scores raw rows."""
+    SnapshotTable(spark, f"{folder}/dictionary").commit(fs.dictionary.coalesce(1), "dictionary")
+    save_model(spark, f"{folder}/model", PipelineModel(stages=[*fs.model.stages, model]))
 
 
 def _train(fs: FeatureSet) -> DataFrame:
@@ -197,8 +205,7 @@ def kmeans_fit(spark: SparkSession, root: str, k: int = 23) -> DataFrame:
     fs = featurized(spark, root)
     train = _train(fs)
     model = clu.kmeans(k).fit(train)
-    save_model(spark, dataset_dir(spark, root, "models", f"kmeans_k{k}"),
-               PipelineModel(stages=[*fs.model.stages, model]))
+    save_bundle(spark, dataset_dir(spark, root, "models", f"kmeans_k{k}"), fs, model)
     return clu.centres_table(model, model.transform(train))
 
 
@@ -221,22 +228,24 @@ SWEEP_SCHEMA = T.StructType([
 
 def _sweep(spark: SparkSession, root: str, ks, resume: bool) -> DataFrame:
     fs = featurized(spark, root)
-    train, test = _train(fs), fs.rows.where(F.col("split") == "test")
+    train = _train(fs)
     folder = dataset_dir(spark, root, "sweep")
     out = []
     for k in ks:
-        saved = current_model_path(spark, f"{folder}/k={k}")
+        saved = current_model_path(spark, f"{folder}/k={k}/model")
         if resume and saved is not None:
-            model, source = KMeansModel.load(saved), "saved"
+            bundle, source = PipelineModel.load(saved), "saved"
+            # The feed may have grown: a saved model only fits the features of its own featuriser.
+            model, rows = bundle.stages[-1], fe.drop_estimator(bundle).transform(fs.source)
         else:
-            model, source = clu.kmeans(k).fit(train), "fitted"
-            save_model(spark, f"{folder}/k={k}", model)
-        assigned = model.transform(fs.rows)
+            model, rows, source = clu.kmeans(k).fit(train), fs.rows, "fitted"
+            save_bundle(spark, f"{folder}/k={k}", fs, model)
+        assigned = model.transform(rows)
         for split in ("train", "test"):
             part = assigned.where(F.col("split") == split)
             profile = prof.cluster_label_profile(prof.cluster_label_counts(part, by=()), by=())
             SnapshotTable(spark, f"{folder}/profiles/k={k}/split={split}").commit(profile, source)
-        sil = clu.score_silhouette(model, test, "test")
+        sil = clu.score_silhouette(model, rows.where(F.col("split") == "test"), "test")
         out.append((int(k), "euclidean", 20, 1e-4, 42, len(model.clusterCenters()), sil, source))
     return spark.createDataFrame(out, SWEEP_SCHEMA)
 
@@ -251,6 +260,23 @@ def resume_kmeans_sweep(spark: SparkSession, root: str) -> DataFrame:
     return _sweep(spark, root, SWEEP_KS, resume=True)
 
 
+def score_by_name(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Score all current records with a saved model: a k of the sweep, or ``best`` of the tuning.
+
+    Fails when no model of that name is saved.  Values unseen in training lose no record.
+    """
+    folder = ("tuning", "best_model") if name == "best" else ("sweep", f"k={name}", "model")
+    scored = clu.score_with_saved_model(scoring_rows(feed(spark, root)), dataset_dir(spark, root, *folder))
+    return scored.select("record_id", F.lit(name).alias("model_name"), "cluster_id", "distance")
+
+
+def score_with_saved_model(spark: SparkSession, root: str, k: int = 23) -> DataFrame:
+    """Score all current records with the sweep's model for ``k``, fitted only if none is saved yet."""
+    if current_model_path(spark, dataset_dir(spark, root, "sweep", f"k={k}", "model")) is None:
+        _sweep(spark, root, [k], resume=True)
+    return score_by_name(spark, root, str(k))
+
+
 TUNE_GRID = [clu.Candidate(d, k) for d in ("euclidean", "cosine") for k in (2, 23, 50, 100)]
 TUNE_SCHEMA = T.StructType([
     T.StructField("distance_measure", T.StringType()), T.StructField("k", T.IntegerType()),

@@ -8,6 +8,7 @@ import pytest
 
 from flowlens.plans import models
 from flowlens.plans.feed import CURRENT_RECORDS_SQL
+from flowlens.plans.saved_model import NOT_NULL_SQL
 from flowlens.plans.splits import MODELLING_SQL
 from oracle import assert_same, duck
 
@@ -182,6 +183,14 @@ def test_sweep_then_resume_loads_saved_models(spark, sf0001):
     assert (swept["n_centres"] <= swept["k"]).all()
     resumed = models.resume_kmeans_sweep(spark, sf0001).toPandas()
     assert (resumed["source"] == "saved").all()
+    assert np.allclose(resumed["test_silhouette"], swept["test_silhouette"])
+
+    scored = models.score_by_name(spark, sf0001, "2").toPandas()
+    records = duck(sf0001, f"WITH {CURRENT_RECORDS_SQL} SELECT record_id FROM cur WHERE {NOT_NULL_SQL}")
+    assert sorted(scored["record_id"]) == sorted(records["record_id"])
+    assert scored["cluster_id"].isin([0, 1]).all() and (scored["distance"] >= 0).all()
+    with pytest.raises(FileNotFoundError):
+        models.score_by_name(spark, sf0001, "7")
 
 
 def test_model_comparison_has_nineteen_metrics(spark, sf0001):
