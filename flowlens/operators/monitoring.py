@@ -83,3 +83,62 @@ def approx_sources(current: DataFrame, lg_config_k: int = 14) -> DataFrame:
     return (current.groupBy("dst_addr")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("src_addr", lg_config_k)).alias("approx_sources")))
+
+
+def label_mix_shift(labelled: DataFrame, catalog: DataFrame, normal: str = "normal") -> DataFrame:
+    """Daily share of each attack category per sensor against the sensor's own first week.
+
+    A category of the first week is listed on every later day too, with n = 0 where it is
+    missing.  Only the (sensor, date, category) counts are windowed and joined.
+    """
+    per_label = labelled.groupBy("sensor_id", F.to_date("start_ts").alias("start_date"), "label").agg(
+        F.count(F.lit(1)).alias("n"))
+    category = F.when(F.col("label") != normal, F.coalesce("category", F.lit("uncatalogued")))
+    daily = (per_label.join(catalog.select("label", "category"), "label", "left")
+             .groupBy("sensor_id", "start_date", category.alias("category")).agg(F.sum("n").alias("n")))
+    sensor = Window.partitionBy("sensor_id")
+    daily = (daily.withColumn("early", F.col("start_date") < F.date_add(F.min("start_date").over(sensor), 7))
+             .withColumn("total", F.sum("n").over(Window.partitionBy("sensor_id", "start_date")))
+             .withColumn("early_total", F.sum(F.when(F.col("early"), F.col("n"))).over(sensor)))
+    attacks = daily.where(F.col("category").isNotNull())
+    baseline = attacks.where("early").groupBy(F.col("sensor_id").alias("base_sensor"), "category").agg(
+        F.sum("n").alias("early_n"))
+    days = daily.select("sensor_id", "start_date", "total", "early_total").distinct()
+    key = ["sensor_id", "start_date", "category", "total", "early_total"]
+    listed = days.join(baseline, F.col("sensor_id").eqNullSafe(F.col("base_sensor"))).select(
+        *key, F.lit(0).cast("long").alias("n"), "early_n")
+    shares = (attacks.select(*key, "n", F.lit(0).cast("long").alias("early_n")).unionByName(listed)
+              .groupBy(*key).agg(F.sum("n").alias("n"), F.max("early_n").alias("early_n"))
+              .withColumn("share", F.col("n") / F.col("total"))
+              .withColumn("baseline_share", F.col("early_n") / F.col("early_total")))
+    return shares.select("sensor_id", "start_date", "category", "n", "share", "baseline_share",
+                         (F.col("share") - F.col("baseline_share")).alias("diff"),
+                         ((F.col("n") > 0) & (F.col("early_n") == 0)).alias("is_new"))
+
+
+def incidents(flagged: DataFrame) -> DataFrame:
+    """Join flagged connections to one destination into incidents more than an hour apart.
+
+    Records of one clock hour always belong together, so only the hours of a destination are
+    put in order, not its records: a destination with a third of the traffic stays small.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), F.col("start_ts"))
+    cells = flagged.groupBy("dst_addr", F.floor(micros / 3_600_000_000).alias("hour"), "src_addr", "mapped_label").agg(
+        F.count(F.lit(1)).alias("n"), F.min("start_ts").alias("first"), F.max("start_ts").alias("last"))
+    in_order = Window.partitionBy("dst_addr").orderBy("hour")
+    hours = (cells.groupBy("dst_addr", "hour").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+             .withColumn("reach", F.lag("last").over(in_order) + F.expr("INTERVAL 1 HOUR"))
+             .withColumn("opens", F.when(F.col("reach").isNull() | (F.col("first") > F.col("reach")), F.col("first")))
+             .select(F.col("dst_addr").alias("hour_dst"), F.col("hour").alias("hour_number"),
+                     F.last("opens", ignorenulls=True).over(in_order).alias("first_start_ts")))
+    placed = cells.join(hours, F.col("dst_addr").eqNullSafe(F.col("hour_dst")) & (F.col("hour") == F.col("hour_number")))
+    totals = placed.groupBy("dst_addr", "first_start_ts").agg(
+        F.max("last").alias("last_start_ts"), F.sum("n").alias("n"), F.countDistinct("src_addr").alias("n_sources"))
+    main = (placed.where(F.col("mapped_label").isNotNull())
+            .groupBy(F.col("dst_addr").alias("main_dst"), F.col("first_start_ts").alias("main_ts"), "mapped_label")
+            .agg(F.sum("n").alias("n"))
+            .groupBy("main_dst", "main_ts").agg(F.min(F.struct(-F.col("n"), "mapped_label")).alias("best"))
+            .select("main_dst", "main_ts", F.col("best.mapped_label").alias("main_label")))
+    same = F.col("dst_addr").eqNullSafe(F.col("main_dst")) & (F.col("first_start_ts") == F.col("main_ts"))
+    return totals.join(main, same, "left").select(
+        "dst_addr", "first_start_ts", "last_start_ts", "n", "n_sources", "main_label")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import labels as lab
+from flowlens.operators import monitoring as mon
 from flowlens.operators import records as rec
 from flowlens.plans.common import CATALOG, dataset_dir, dictionary_for, feed, labelled_current
 from flowlens.plans.feed import CURRENT_RECORDS_SQL
@@ -108,6 +109,35 @@ FROM c LEFT JOIN label_catalog k ON k.label = c.clean
 GROUP BY 1, 2
 """
 
+
+def sensor_label_mix_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Which sensor starts seeing a new attack family: daily category shares against its first week."""
+    labelled = labelled_current(spark, root).select("sensor_id", "start_ts", "label")
+    return mon.label_mix_shift(labelled, read_table(spark, root, CATALOG))
+
+
+SENSOR_LABEL_MIX_SHIFT_SQL = f"""
+WITH {CURRENT_RECORDS_SQL},
+l AS (
+  SELECT sensor_id, CAST(start_ts AS DATE) AS start_date,
+         CASE WHEN trim(c.label, '.') <> 'normal' THEN coalesce(k.category, 'uncatalogued') END AS category
+  FROM cur c LEFT JOIN label_catalog k ON k.label = trim(c.label, '.')
+  WHERE c.label IS NOT NULL AND trim(c.label, '.') <> ''
+),
+b AS (SELECT *, start_date < min(start_date) OVER (PARTITION BY sensor_id) + 7 AS early FROM l),
+days AS (SELECT sensor_id, start_date, count(*) AS total FROM b GROUP BY 1, 2),
+pairs AS (
+  SELECT d.sensor_id, d.start_date, x.category, any_value(d.total) AS total,
+         count(*) FILTER (WHERE x.start_date = d.start_date) AS n, count(*) FILTER (WHERE x.early) AS early_n
+  FROM days d JOIN b x ON x.sensor_id IS NOT DISTINCT FROM d.sensor_id AND (x.early OR x.start_date = d.start_date)
+  WHERE x.category IS NOT NULL GROUP BY 1, 2, 3
+),
+e AS (SELECT sensor_id, count(*) AS early_total FROM b WHERE early GROUP BY 1)
+SELECT p.sensor_id, p.start_date, p.category, n, n / total AS share, early_n / early_total AS baseline_share,
+       n / total - early_n / early_total AS diff, n > 0 AND early_n = 0 AS is_new
+FROM pairs p JOIN e ON e.sensor_id IS NOT DISTINCT FROM p.sensor_id
+"""
+
 RUN_ONE_CUTOFF = "2026-03-16 00:00:00"
 
 

@@ -108,12 +108,14 @@ def flagged_modelling_rows(spark: SparkSession, root: str, model: str = DETECTIO
 
 
 def flagged_traffic(spark: SparkSession, root: str, model: str = DETECTION_MODEL) -> DataFrame:
-    """All current records with every numeric present, labelled or not, with cluster and flag."""
+    """All current records with every numeric present, labelled or not, with cluster, the
+    cluster's ``mapped_label`` and flag."""
     assigned, dictionary = assigned_modelling_rows(spark, root, model)
     mapping = mapping_for(spark, root, assigned, dictionary, model)
     numeric = numeric_columns(spark, root)
     traffic = assign_to_centroids(scoring_rows(feed(spark, root)), numeric, _centres(spark, root, model))
-    return prof.flag_by_mapping(traffic, mapping)
+    named = traffic.join(F.broadcast(mapping.select("cluster_id", "mapped_label")), "cluster_id", "left")
+    return prof.flag_by_mapping(named, mapping)
 
 
 # ---------------------------------------------------------------- jobs
@@ -378,6 +380,29 @@ SELECT (row_number() OVER (ORDER BY n_flagged DESC, dst_addr))::INTEGER AS rank,
 FROM d ORDER BY n_flagged DESC, dst_addr LIMIT 20
 """
 
+
+def attack_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged connections per destination, joined into incidents that responders can handle as one."""
+    return mon.incidents(flagged_traffic(spark, root).where(F.col("flag") == 1.0))
+
+
+ATTACK_INCIDENTS_SQL = f"""
+WITH {TRAFFIC_SQL},
+f AS (SELECT tr.*, m.mapped_label FROM tr JOIN mapping m USING (cluster_id) WHERE flag = 1),
+o AS (
+  SELECT *, CASE WHEN start_ts <= lag(start_ts) OVER (PARTITION BY dst_addr ORDER BY start_ts, record_id) + INTERVAL 1 HOUR
+                 THEN 0 ELSE 1 END AS opens
+  FROM f
+),
+i AS (SELECT *, sum(opens) OVER (PARTITION BY dst_addr ORDER BY start_ts, record_id) AS incident FROM o),
+c AS (SELECT dst_addr, incident, mapped_label, count(*) AS n FROM i WHERE mapped_label IS NOT NULL GROUP BY 1, 2, 3),
+t AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY dst_addr, incident ORDER BY n DESC, mapped_label) = 1)
+SELECT i.dst_addr, min(start_ts) AS first_start_ts, max(start_ts) AS last_start_ts, count(*) AS n,
+       count(DISTINCT src_addr) AS n_sources, max(t.mapped_label) AS main_label
+FROM i LEFT JOIN t ON t.dst_addr IS NOT DISTINCT FROM i.dst_addr AND t.incident = i.incident
+GROUP BY i.dst_addr, i.incident
+"""
+
 BASELINE_WEEK = ("2026-03-02", "2026-03-08")
 
 

@@ -25,6 +25,7 @@ CASES = [
     (labels.unknown_label_report, labels.UNKNOWN_LABEL_REPORT_SQL),
     (labels.label_category_daily_counts, labels.LABEL_CATEGORY_DAILY_COUNTS_SQL),
     (labels.label_dictionary_upsert, labels.LABEL_DICTIONARY_UPSERT_SQL),
+    (labels.sensor_label_mix_shift, labels.SENSOR_LABEL_MIX_SHIFT_SQL),
     (splits.random_split, splits.RANDOM_SPLIT_SQL),
     (splits.stratified_split, splits.STRATIFIED_SPLIT_SQL),
     (splits.split_summary, splits.SPLIT_SUMMARY_SQL),

@@ -25,6 +25,7 @@ CASES = [
     (sm.cluster_purity_entropy, sm.CLUSTER_PURITY_ENTROPY_SQL),
     (sm.sensor_daily_anomaly_rate, sm.SENSOR_DAILY_ANOMALY_RATE_SQL),
     (sm.hot_destination_report, sm.HOT_DESTINATION_REPORT_SQL),
+    (sm.attack_incidents, sm.ATTACK_INCIDENTS_SQL),
     (sm.cluster_share_drift_by_day, sm.CLUSTER_SHARE_DRIFT_BY_DAY_SQL),
     (sm.top_distance_outliers, sm.TOP_DISTANCE_OUTLIERS_SQL),
     (sm.cluster_numeric_profile, sm.CLUSTER_NUMERIC_PROFILE_SQL),
