@@ -63,13 +63,12 @@ def with_fields(schema: StructType, **types: str) -> StructType:
     return longer
 
 
-def map_batches(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: StructType | str) -> DataFrame:
-    """``DataFrame.mapInArrow`` with this package importable in every Python worker.
+def send_package(spark: SparkSession) -> None:
+    """Make this package importable in every Python worker.
 
-    Spark hands the package to the executors once per application, as ``--py-files`` does.
+    Spark hands it to the executors once per application, as ``--py-files`` does.
     """
-    context = frame.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.applicationId not in _sent_to:
         package = Path(flowlens.__file__).parent
         archive = Path(tempfile.mkdtemp(prefix="flowlens-"), "flowlens_package.zip")
@@ -78,4 +77,10 @@ def map_batches(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
                 out.write(source, source.relative_to(package.parent))
         context.addPyFile(str(archive))
         _sent_to.add(context.applicationId)
+
+
+def map_batches(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """``DataFrame.mapInArrow`` with this package importable in the workers."""
+    send_package(frame.sparkSession)
     return frame.mapInArrow(function, schema)
