@@ -6,9 +6,9 @@ written exactly once per micro-batch, and the jobs' own rules (first arrival, la
 allowance) are deterministic, so the final sink content does not depend on how the stream
 was cut into micro-batches.
 
-``run(query)`` drives a query with an ``availableNow`` trigger (process what has arrived,
-then stop), which is how the jobs are run on a schedule; the same code runs continuously
-with a processing-time trigger.
+By default a job processes what has arrived and stops, as a schedule needs it, and
+``run(query)`` waits for that. With another ``trigger``, such as ``{"processingTime": "1 minute"}``,
+it runs on.
 """
 
 from __future__ import annotations
@@ -40,6 +40,16 @@ def run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def _trigger(trigger: dict | None) -> dict:
+    return trigger or {"availableNow": True}
+
+
+def _append(rows: DataFrame, sink: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return (rows.writeStream.format("parquet").option("path", sink)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**_trigger(trigger)).start())
+
+
 def _epoch() -> F.Column:
     return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
 
@@ -67,7 +77,8 @@ def _arrivals(stream: DataFrame, delay: str) -> DataFrame:
 
 # ---------------------------------------------------------------- first arrival per record
 
-def dedupe_stream(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def dedupe_stream(stream: DataFrame, sink: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
     """Pass on the first arrival of every record to the Parquet sink at ``sink``.
 
     Keyed state (one flag per record id, kept in the state store next to the checkpoint)
@@ -93,9 +104,7 @@ def dedupe_stream(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQue
     out = stream.groupBy("record_id").applyInPandasWithState(
         first_arrival, outputStructType=stream.schema, stateStructType="seen boolean",
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return (out.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    return _append(out, sink, checkpoint, trigger)
 
 
 def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
@@ -106,7 +115,7 @@ def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 def score_stream(stream: DataFrame, numeric: Sequence[str], centres, mapping: DataFrame, sink: str,
-                 checkpoint: str, dedupe_delay: str = "1 hour") -> StreamingQuery:
+                 checkpoint: str, dedupe_delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
     """Score arrivals with saved centres and a fixed normal-cluster mapping; append to ``sink``.
 
     ``mapping`` (cluster_id, is_normal) is computed before the stream starts and joined by
@@ -119,49 +128,53 @@ def score_stream(stream: DataFrame, numeric: Sequence[str], centres, mapping: Da
     flagged = (scored.join(m, on="cluster_id", how="left")
                .withColumn("flag", F.when(F.coalesce("is_normal", F.lit(False)), 0.0).otherwise(1.0)))
     out = flagged.select("record_id", "ingest_ts", "start_ts", "dst_addr", "cluster_id", "flag")
-    return (out.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    return _append(out, sink, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- windowed counts
 
-def _windowed(stream: DataFrame, duration: str, lateness_s: int, watermark_delay: str) -> DataFrame:
+#: How far a sensor's clock may run ahead of the feed's.
+CLOCK_SKEW_S = 600
+
+
+def _windowed(stream: DataFrame, duration: str, lateness_s: int) -> DataFrame:
     """Add ``window`` over start_ts and drop arrivals later than window end + lateness.
 
     The drop rule uses each row's own ingest_ts, so it does not depend on batching.  The
-    watermark (on start_ts, lateness plus a clock-skew margin) only decides when a window is
-    final and its state can go; it never drops a row that the rule keeps.
+    watermark (on start_ts, lateness plus clock skew) only decides when a window is final and
+    its state can go; it never drops a row that the rule keeps.  For that, no start time may be
+    further ahead of its own arrival than the skew: such rows come from a wrong clock, have no
+    true window and are left out before they can move the watermark.
     """
     events = (stream.withColumn("_start_event", wall_clock_instant("start_ts"))
-              .withColumn("_ingest_event", wall_clock_instant("ingest_ts")))
-    w = events.withWatermark("_start_event", watermark_delay).withColumn("window", F.window("_start_event", duration))
+              .withColumn("_ingest_event", wall_clock_instant("ingest_ts"))
+              .where(F.col("_start_event") <= F.col("_ingest_event") + F.make_dt_interval(secs=F.lit(CLOCK_SKEW_S))))
+    w = (events.withWatermark("_start_event", f"{lateness_s + CLOCK_SKEW_S} seconds")
+         .withColumn("window", F.window("_start_event", duration)))
     limit = F.col("window.end") + F.make_dt_interval(secs=F.lit(lateness_s))
     return w.where(F.col("_ingest_event") <= limit)
 
 
 def label_counts_stream(stream: DataFrame, sink: str, checkpoint: str, duration: str = "1 hour",
-                        lateness_s: int = 7200, watermark_delay: str = "2 hours 10 minutes") -> StreamingQuery:
+                        lateness_s: int = 7200, trigger: dict | None = None) -> StreamingQuery:
     """Distinct records per hour of start time and clean label, each window emitted once final."""
-    rows = _windowed(stream, duration, lateness_s, watermark_delay)
+    rows = _windowed(stream, duration, lateness_s)
     rows = rows.withColumn("label", F.when(clean_label("label") != "", clean_label("label")))
     distinct = rows.dropDuplicates(["window", "label", "record_id"])
     counts = distinct.groupBy("window", "label").agg(F.count(F.lit(1)).alias("n"))
     out = counts.select(wall_clock(F.col("window.start")).alias("window_start"), "label", "n")
-    return (out.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    return _append(out, sink, checkpoint, trigger)
 
 
 def flagged_counts_stream(stream: DataFrame, numeric: Sequence[str], centres, mapping: DataFrame, sink: str,
                           checkpoint: str, duration: str = "10 minutes", lateness_s: int = 7200,
-                          watermark_delay: str = "2 hours 10 minutes") -> StreamingQuery:
+                          trigger: dict | None = None) -> StreamingQuery:
     """Arrivals and flagged arrivals per ten-minute window of start time and destination.
 
     Counts are combined map-side before the state store, so a destination receiving a large
     share of the traffic does not land whole in one task.
     """
-    rows = _windowed(stream.where(no_null(numeric)), duration, lateness_s, watermark_delay)
+    rows = _windowed(stream.where(no_null(numeric)), duration, lateness_s)
     rows = rows.dropDuplicates(["window", "record_id", "_ingest_event"])
     scored = rows.withColumn("_n", nearest_center(numeric, centres)).withColumn("cluster_id", F.col("_n.cluster_id"))
     m = F.broadcast(mapping.select("cluster_id", "is_normal"))
@@ -170,15 +183,13 @@ def flagged_counts_stream(stream: DataFrame, numeric: Sequence[str], centres, ma
     counts = flagged.groupBy("window", "dst_addr").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("flag") == 1.0, 1)).alias("n_flagged"))
     out = counts.select(wall_clock(F.col("window.start")).alias("window_start"), "dst_addr", "n", "n_flagged")
-    return (out.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    return _append(out, sink, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- capture files
 
 def ingest_capture_stream(manifest_stream: DataFrame, lines: DataFrame, columns: list[Column],
-                          store_path: str, checkpoint: str) -> StreamingQuery:
+                          store_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Load capture files as their manifest entries arrive, each file name exactly once.
 
     Each micro-batch of manifest rows is handed to the same ledger-backed loader as the
@@ -189,4 +200,4 @@ def ingest_capture_stream(manifest_stream: DataFrame, lines: DataFrame, columns:
         cap.CaptureStore(batch.sparkSession, store_path).load(batch, lines, columns)
 
     return (manifest_stream.writeStream.foreachBatch(load)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())

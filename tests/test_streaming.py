@@ -12,6 +12,13 @@ from flowlens.streaming import jobs
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
+NUMERIC = ["duration_s", "bytes_in"]
+CENTRES = [(0, [0.0, 0.0]), (1, [1e6, 1e6])]
+
+
+def _mapping(spark):
+    return spark.createDataFrame([(0, False), (1, False)], "cluster_id int, is_normal boolean")
+
 
 def _template(spark, root):
     return spark.read.parquet(os.path.join(root, "conn_records.parquet"))
@@ -67,6 +74,36 @@ def test_windowed_label_counts_drop_late_rows(spark, sf0001):
     assert got == {(T0, "normal"): 2, (T0, None): 1, (T0 + dt.timedelta(hours=1), "probe"): 1}
 
 
+def test_a_start_time_far_ahead_loses_no_other_rows_over_restarts(spark, sf0001):
+    folder, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("land-", "sink-", "ckpt-"))
+    sink, ckpt = os.path.join(sink, "out"), os.path.join(ckpt, "c")
+    m, schema = dt.timedelta(minutes=1), _template(spark, sf0001).schema
+    days = [[(1, T0 + 5 * m, T0 + 6 * m, "normal."), (2, T0 + 90000 * m, T0 + 7 * m, "normal.")],
+            [(3, T0 + 8 * m, T0 + 9 * m, "normal.")],
+            [(4, T0 + 3000 * m, T0 + 3000 * m, "normal.")],
+            [(5, T0 + 3001 * m, T0 + 3001 * m, "normal.")]]
+    for rows in days:
+        _land(_rows(spark, sf0001, rows), folder)
+        jobs.run(jobs.flagged_counts_stream(
+            jobs.read_stream(spark, folder, schema), NUMERIC, CENTRES, _mapping(spark), sink, ckpt))
+    got = spark.read.parquet(sink).collect()
+    assert [(r.window_start, r.n, r.n_flagged) for r in got] == [(T0, 2, 2)]
+
+
+def test_scoring_goes_on_after_a_restart(spark, sf0001):
+    folder, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("land-", "sink-", "ckpt-"))
+    sink, ckpt = os.path.join(sink, "out"), os.path.join(ckpt, "c")
+    m, schema = dt.timedelta(minutes=1), _template(spark, sf0001).schema
+    first = (1, T0, T0 + m, "normal.")
+    for rows in [[first, first], [first, (1, T0, T0 + 2 * m, "probe."), (2, T0, T0 + 2 * m, "normal.")], []]:
+        if rows:
+            _land(_rows(spark, sf0001, rows), folder)
+        jobs.run(jobs.score_stream(
+            jobs.read_stream(spark, folder, schema), NUMERIC, CENTRES, _mapping(spark), sink, ckpt))
+    got = sorted((r.record_id, r.ingest_ts, r.flag) for r in spark.read.parquet(sink).collect())
+    assert got == [(1, T0 + m, 1.0), (1, T0 + 2 * m, 1.0), (2, T0 + 2 * m, 1.0)]
+
+
 def test_capture_stream_loads_each_name_once(spark, sf0001):
     from flowlens.sources.capture import CaptureStore
     from flowlens.sources.descriptor import descriptor_columns
