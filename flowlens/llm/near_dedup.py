@@ -7,10 +7,14 @@ order. Texts that share a sketch are candidates. Their similarity is the number
 an alignment matches in order, divided by that of all shingles in either; from 0.8 they are near
 duplicates. The alignment only looks at the band that such a similarity allows.
 
-Equal texts are one text from the start. Candidates that share a sketch are not compared all with
-each other but with a leader, the same one for as many sketches as possible. Those still apart from
-the class of their leaders then get others, drawn anew for each sketch. A text shares about half of
-its sketches with each near duplicate, so it meets about sixteen more leaders.
+Equal texts are one text from the start. Candidates that share a sketch are first compared with a
+common leader, which settles most of them. Where a sketch still holds several classes, as for pages
+with a long template in common, its texts are split by their rarest shingles: two near duplicates
+have so many shingles in common that one of them is among the rarest of both (prefix filtering;
+Chaudhuri et al., 2006; Xiao et al., 2008). Texts that share such a shingle are compared with a
+leader again, and then with every text of another class that their lengths and the places of the
+shingle allow. No near duplicates that share a sketch are missed, and a template itself, which is
+common, brings no texts together.
 
 Texts of fewer than five words have one shingle, the whole text. Null counts as an empty text, and
 empty texts are equal. Rows with a null ``doc_id`` join only texts equal to theirs. Rows that repeat
@@ -37,8 +41,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Two texts of similarity 0.8 agree in a sketch of three shingles with probability 0.5, and in at
 #: least one of 16 with 0.99999.
 SKETCHES, SKETCH_SHINGLES = 16, 3
-#: Leaders of the texts that share a sketch, in each round of comparisons.
-LEADERS = (1, 2)
+#: Shingles are counted in so many buckets, to tell rare ones from common ones.
+COUNTERS = 1 << 20
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -161,6 +165,89 @@ def _verified(pairs: DataFrame, sequences: DataFrame, least: float) -> DataFrame
                        compute, "a binary, b binary")
 
 
+def _shingle_counts(sequences: DataFrame) -> np.ndarray:
+    """How many texts have a shingle of each bucket; never less than those that have one shingle."""
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch.column("sequence").to_pylist()), np.uint32)
+            counts += np.bincount(shingles % COUNTERS, minlength=COUNTERS)
+        buckets = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(counts[buckets])], ["bucket", "texts"])
+
+    rows = map_batches(sequences.select("sequence"), compute, "bucket long, texts long").groupBy("bucket").agg(
+        F.sum("texts").alias("texts")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[rows["bucket"].to_numpy()] = rows["texts"].to_numpy()
+    return counts
+
+
+def _rare_shingles(sequences: DataFrame, least: float) -> DataFrame:
+    """``text_id, shingle``, the text's number of ``shingles`` and how many are ``left`` from this one on.
+
+    The shingles of a text are put in order from rare to common. Near duplicates have at least
+    the share ``least`` of them in common, so the first common one has as many left. Shingles
+    that no other text has are left out.
+    """
+    counts = _shingle_counts(sequences)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text_id, sequence in zip(batch.column("text_id"), batch.column("sequence")):
+                shingles = np.frombuffer(sequence.as_py(), np.uint32)
+                texts = counts[shingles % COUNTERS]
+                order = np.lexsort((shingles, texts))
+                left = len(shingles) - np.arange(len(shingles))
+                chosen = (texts[order] > 1) & (left >= least * len(shingles) - 1e-6)
+                size = int(chosen.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([text_id.as_py()] * size, pa.binary()), pa.array(shingles[order][chosen].view(np.int32)),
+                     pa.array(np.full(size, len(shingles), np.int32)), pa.array(left[chosen].astype(np.int32))],
+                    ["text_id", "shingle", "shingles", "left"])
+
+    return map_batches(sequences, compute, "text_id binary, shingle int, shingles int, left int")
+
+
+def _placed(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the ``root`` of each text's class so far."""
+    return texts.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
+        "root", F.coalesce("root", "text_id"))
+
+
+def _possible(least: float) -> Column:
+    """Whether texts x and y of different classes can be near duplicates whose first common shingle is this."""
+    needed = least / (1 + least) * (F.col("x.shingles") + F.col("y.shingles")) - 1e-6
+    return (F.col("x.root") != F.col("y.root")) & (F.least("x.left", "y.left") >= needed)
+
+
+def _pairs_with_leaders(rare: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of each text and the leaders of its rare shingles."""
+    leaders = rare.groupBy("shingle").agg(F.min(F.struct(
+        F.xxhash64("text_id").alias("order"), "text_id", "root", "shingles", "left")).alias("y"))
+    return rare.alias("x").join(leaders, "shingle").where(_possible(least)).select(
+        F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
+
+
+def _pairs_between_classes(rare: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of different classes that can be near duplicates.
+
+    The largest class of a shingle is only paired with the others, never with itself. The shorter
+    text of a pair needs more of its shingles in common than the longer, so fewer of them count.
+    """
+    main = rare.groupBy("shingle", "root").count().groupBy("shingle").agg(
+        F.max_by("root", "count").alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    rare = written(rare.join(main.drop("classes"), "shingle"), "mixed-shingles")
+    others = rare.where("root <> main")
+
+    def pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        early = F.col("left") >= 2 * least / (1 + least) * F.col("shingles") - 1e-6
+        return shorter.where(early).alias("x").join(longer.alias("y"), "shingle").where(
+            _possible(least) & (F.col("x.shingles") <= F.col("y.shingles"))).select(
+            F.least("x.text_id", "y.text_id").alias("a"), F.greatest("x.text_id", "y.text_id").alias("b"))
+
+    return pairs(others, rare).union(pairs(rare.where("root = main"), others)).distinct()
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id, class_id, class_size, kept`` and the hash ``text_id``.
 
@@ -181,22 +268,21 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         docs.select("doc_id", "text", _text_id(F.col("text")).alias("text_id"))
         .join(chosen, ["doc_id", "text_id"]).dropDuplicates(["text_id"])), "sequences")
 
-    links, roots = None, None
-    for turn, number in enumerate(LEADERS):
-        placed = members.withColumn("root", F.col("text_id"))
-        if roots is not None:
-            placed = members.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
-                "root", F.coalesce("root", "text_id"))
-        order = lambda k: F.xxhash64("text_id", "key", F.lit(k)) if turn else F.xxhash64("text_id")
-        draw = lambda k: F.min(F.struct(order(k).alias("order"), "text_id", "root", "shingles"))
-        leaders = written(placed.groupBy("key").agg(F.array_distinct(F.array(*map(draw, range(number)))).alias("leaders"))
-                          .select("key", F.explode("leaders").alias("leader")), "leaders")
-        shorter = F.least("shingles", "leader.shingles") / F.greatest("shingles", "leader.shingles")
-        pairs = placed.join(leaders, "key").where(
-            (F.col("root") != F.col("leader.root")) & (shorter >= least)).select(
-            F.col("text_id").alias("a"), F.col("leader.text_id").alias("b")).distinct()
-        found = written(_verified(pairs, sequences, least), "near-links")
-        links = found if links is None else links.union(found)
+    leaders = members.groupBy("key").agg(F.min(F.struct(
+        F.xxhash64("text_id").alias("order"), "text_id", "shingles")).alias("leader"))
+    shorter = F.least("shingles", "leader.shingles") / F.greatest("shingles", "leader.shingles")
+    pairs = members.join(leaders, "key").where((F.col("text_id") != F.col("leader.text_id")) & (shorter >= least)).select(
+        F.col("text_id").alias("a"), F.col("leader.text_id").alias("b")).distinct()
+    links = written(_verified(pairs, sequences, least), "near-links")
+    roots = components(links)
+
+    placed = _placed(members.select("text_id", "key"), roots)
+    mixed_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    unsettled = placed.join(mixed_keys, "key", "left_semi").select("text_id").distinct()
+    rare = written(_rare_shingles(written(sequences.join(unsettled, "text_id"), "unsettled"), least), "rare-shingles")
+    for candidates in (_pairs_with_leaders, _pairs_between_classes):
+        pairs = candidates(_placed(rare, roots), least)
+        links = links.union(written(_verified(pairs, sequences, least), "near-links"))
         roots = components(links)
 
     documents = every.select("doc_id", "text_id").join(

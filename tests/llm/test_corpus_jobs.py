@@ -125,6 +125,21 @@ def test_near_duplicates_are_linked_and_others_are_not(spark, words):
     assert near_dedup.without_near_duplicates(docs).count() == 8
 
 
+def test_near_duplicates_are_found_among_pages_of_one_template(spark, words):
+    draw = random.Random(4)
+    template, pages = draw.choices(words, k=255), []
+    for _ in range(100):  # invented pages; two of each kind have 20 more words in common
+        start = draw.choices(words, k=20)
+        pages += [template + start + draw.choices(words, k=29) for _ in range(2)]
+    shingles = [set(zip(*(page[k:] for k in range(5)))) for page in pages]
+    similar = {(a, b) for b in range(len(pages)) for a in range(b)
+               if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])}
+    assert similar == {(k, k + 1) for k in range(0, len(pages), 2)}
+    docs = spark.createDataFrame([(k, " ".join(page)) for k, page in enumerate(pages)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {
+        k: k - k % 2 for k in range(len(pages))}
+
+
 def test_near_dedup_takes_odd_and_empty_tables(odd_docs, no_docs):
     assert near_dedup.near_duplicates(odd_docs).count() == len(ODD)
     assert near_dedup.without_near_duplicates(odd_docs).columns == odd_docs.columns
