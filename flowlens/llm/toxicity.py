@@ -3,9 +3,10 @@
 Every token that is typical of toxic documents has a positive log-odds score, estimated with an
 informative Dirichlet prior (Monroe et al., 2008) so that rare tokens need more evidence. All
 other tokens cost a little. A linear-time scan (Ruzzo and Tompa, 1999) then finds every
-passage whose score no extension or cut improves. The best score that chance gives in a clean
-document of the same length follows an extreme-value distribution (Karlin and Altschul, 1990),
-which turns scores into E-values; a last regression turns those into a probability.
+passage whose score no extension or cut improves. Every occurrence of a token counts. The best
+score that chance gives in a clean document of the same length follows an extreme-value
+distribution (Karlin and Altschul, 1990), which turns scores into E-values; a last regression
+turns those into a probability.
 
 Tokens are runs of letters and digits, without regard to the case of A to Z. Null counts as an
 empty text. Texts without toxic tokens, empty ones too, all get the same low score. Repeated
@@ -91,9 +92,6 @@ def _passages(group: TextGroup, model: ToxicityModel) -> tuple[np.ndarray, list[
         hits = np.flatnonzero(some[hashes >> np.uint64(48)])
         at = np.minimum(np.searchsorted(model.tokens, hashes[hits]), len(model.tokens) - 1)
         hits, at = (x[model.tokens[at] == hashes[hits]] for x in (hits, at))
-        text = np.searchsorted(cuts, hits, "right") - 1
-        once = ~repeated(hashes[hits], text)[1]  # as in training, where a text counts a token once
-        hits, at = hits[once], at[once]
         edges = np.searchsorted(hits, cuts)
         for text in np.flatnonzero(np.diff(edges)):
             own = slice(edges[text], edges[text + 1])

@@ -14,7 +14,7 @@ import pytest
 
 from flowlens.llm import (bins, exact_dedup, html_text, near_dedup, packing, quality_classifier, quality_rules,
                           sharding, toxicity, url_filters)
-from flowlens.llm.batches import text_groups
+from flowlens.llm.batches import NOT_ALPHANUMERIC, span_hashes, text_groups
 from flowlens.llm.components import components
 
 SCHEMA = "doc_id long, text string, shard string, score string, kept string"
@@ -166,6 +166,17 @@ def test_maximal_segments_match_their_definition():
         assert got == segments(np.where(scores > 0, scores, -toxicity.GAP_COST), 0, 20)
 
 
+def test_passages_of_words_that_occurred_before(spark):
+    marked = [f"marked{k}" for k in range(15)]  # invented words that stand for toxic ones
+    group = next(text_groups(pa.array([" ".join(marked)])))
+    starts, ends, _ = group.spans(NOT_ALPHANUMERIC)
+    model = toxicity.ToxicityModel(np.sort(span_hashes(group.data, starts, ends, fold_case=True)), np.full(15, 2.5))
+    scattered, dense, gap = (" plain" * 20 + " ").join(marked), " ".join(marked), " plain" * 200 + " "
+    text = scattered + gap + dense + gap + dense
+    row = toxicity.toxicity(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()
+    assert [(text[p.start:p.end], p.log_odds) for p in row.passages] == [(dense, pytest.approx(37.5))] * 2
+
+
 def test_classifiers_on_held_out_labels(spark, sf001):
     labels = {r.doc_id: r for r in spark.read.parquet(os.path.join(sf001, "labels.parquet")).collect()}
     for query, label, least in ((quality_classifier.document_quality, "quality", 0.9),
