@@ -55,7 +55,6 @@ def test_many_tiles_ties_and_odd_rows(spark, monkeypatch):
     few = [r for r in rows if r[0] % 4000 == 0 or r[0] % 10 == 3]
     odd = [(None, 1, [1, 1, 1]), (5, None, [1, 1, 1]), (6, 1, None), (8, 1, [1, None, 1])]
     frame = spark.createDataFrame(few + odd + few[:7], "id bigint, label int, vector array<bigint>").repartition(3)
-    monkeypatch.setattr(hn, "TILE_ROWS", 100)
     monkeypatch.setattr(hn, "ANCHOR_TILES", 1)
     found = hn.hard_negatives(frame.withColumn("rank", F.lit("x")), F.col("id") % 4000 == 0)
     assert {tuple(r) for r in found.select(COLUMNS).collect()} == by_pairs(few, lambda i: i % 4000 == 0)
