@@ -31,6 +31,8 @@ from flowlens.llm.storage import map_batches, table
 #: Trusted positives and unlabelled texts that the model is fitted on, at most.
 POSITIVES, UNLABELLED = 5000, 10000
 THRESHOLD = 0.3
+#: Share of good texts that is assumed where there are too few examples to estimate it.
+UNKNOWN_PRIOR = 0.5
 
 
 def shape(group: TextGroup) -> np.ndarray:
@@ -68,7 +70,8 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray,
     half = np.arange(len(rows)) % 2 == 0
     first, at = logistic_regression(rows[half], is_positive[half].astype(float), penalty=1e-2, steps=150)
     unseen = rows[~half] @ first + at
-    prior = class_prior(unseen[is_positive[~half]], unseen[~is_positive[~half]])
+    good_scores, web_scores = unseen[is_positive[~half]], unseen[~is_positive[~half]]
+    prior = class_prior(good_scores, web_scores) if len(good_scores) and len(web_scores) else UNKNOWN_PRIOR
 
     scaled = Scaled(rows)
     good, web = scaled.rows[:len(positive)], scaled.rows[len(positive):]

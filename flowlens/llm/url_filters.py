@@ -2,8 +2,8 @@
 
 The fixed rules allow or block a host with its subdomains below a path. The URLs they decide are
 labelled examples: FP-growth finds the combinations of host and path words that come with one
-verdict often enough (support) and mostly (confidence). A URL without a label counts against
-every rule that would fit it, because the fixed rules leave it alone. The mined rules judge all
+verdict often enough (support) and mostly (confidence). Words that stand in exactly the same examples
+are one item there, since each of them says as much as all together. The mined rules judge all
 other URLs, through an inverted index from words to rules. Where none applies the URL is allowed.
 
 A null URL, or one without ``://``, has an empty host and path and matches no rule. Repeated rows
@@ -12,6 +12,7 @@ get equal verdicts, and an empty table gives an empty result. Other columns are
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
@@ -30,7 +31,7 @@ RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
-#: Share of all URLs that a mined combination needs. It also bounds how many there are.
+#: Share of the labelled URLs that a mined combination needs. It also bounds how many there are.
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.8
 _VERDICT = "verdict="
@@ -65,13 +66,25 @@ def url_words() -> Column:
 
 
 def mine_rules(urls: DataFrame, min_support: float = MIN_SUPPORT,
-               min_confidence: float = MIN_CONFIDENCE) -> list[MinedRule]:
-    """Association rules from ``words`` to ``verdict``, without those a shorter one implies.
+               min_confidence: float = MIN_CONFIDENCE) -> tuple[list[MinedRule], dict[str, str]]:
+    """Association rules from items to ``verdict``, without those a shorter one implies, and each word's item.
 
-    ``verdict`` is null where the URL has no label.
+    URLs whose ``verdict`` is null are no examples. Only words frequent enough for a rule have an item; their
+    number is at most that of an example's words divided by ``min_support``.
     """
-    baskets = urls.select(F.concat("words", F.when(F.col("verdict").isNull(), F.array().cast("array<string>"))
-                                   .otherwise(F.array(F.concat(F.lit(_VERDICT), "verdict")))).alias("items"))
+    examples = written(urls.where("verdict IS NOT NULL").select("page_id", "words", "verdict"), "url-examples")
+    least = math.ceil(min_support * examples.count())
+    # Equal counts and equal sums of two hashes over the examples: the same examples.
+    sums = [F.sum(F.pmod(F.xxhash64(F.lit(seed), "page_id", "words"), F.lit(2**31 - 1))) for seed in (1, 2)]
+    frequent = examples.select("page_id", "words", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), *[s.alias(f"sum_{k}") for k, s in enumerate(sums)]).where(F.col("n") >= max(1, least))
+    item_of = {word: min(row["together"]) for row in frequent.groupBy("n", "sum_0", "sum_1").agg(
+        F.collect_list("word").alias("together")).collect() for word in row["together"]}
+    items = frequent.sparkSession.createDataFrame(list(item_of.items()), "word string, item string")
+    baskets = examples.withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "verdict", F.explode("words").alias("word")).join(F.broadcast(items), "word").groupBy("row", "verdict").agg(
+        F.collect_set("item").alias("items")).select(
+        F.concat("items", F.array(F.concat(F.lit(_VERDICT), "verdict"))).alias("items"))
     found = (FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
              .where(F.col("consequent")[0].startswith(_VERDICT))
              .select("antecedent", "consequent", "confidence").collect())
@@ -85,15 +98,15 @@ def mine_rules(urls: DataFrame, min_support: float = MIN_SUPPORT,
             shorter[words] = row["confidence"]
         else:  # longer combinations are compared with the best shorter one
             shorter[words] = max(shorter.get(words - {w}, 0) for w in words)
-    return kept
+    return kept, item_of
 
 
-def judge_by_words(urls: DataFrame, rules: list[MinedRule]) -> DataFrame:
+def judge_by_words(urls: DataFrame, rules: list[MinedRule], item_of: dict[str, str]) -> DataFrame:
     """Add ``mined_verdict`` and its ``confidence`` (null where no mined rule applies)."""
     index = defaultdict(list)
-    for number, (words, _, _) in enumerate(rules):
-        for word in words:
-            index[word].append(number)
+    for number, (items, _, _) in enumerate(rules):
+        for item in items:
+            index[item].append(number)
     index = dict(index)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +114,8 @@ def judge_by_words(urls: DataFrame, rules: list[MinedRule]) -> DataFrame:
             verdicts, confidences = [], []
             for words in batch.column("words").to_pylist():
                 met: dict[int, int] = defaultdict(int)
-                for word in words:
-                    for number in index.get(word, ()):
+                for item in {item_of[word] for word in words if word in item_of}:
+                    for number in index.get(item, ()):
                         met[number] += 1
                 best = max(((rules[n][2], len(rules[n][0]), rules[n][1]) for n, k in met.items()
                             if k == len(rules[n][0])), default=(None, 0, None))
@@ -123,8 +136,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFr
     decided = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         decided = F.when(F.col("rule") == rule, verdict).otherwise(decided)
-    mined = mine_rules(urls.withColumn("verdict", decided))
-    return judge_by_words(urls, mined).select(
+    return judge_by_words(urls, *mine_rules(urls.withColumn("verdict", decided))).select(
         "page_id", "host", "path", "rule",
         F.coalesce(decided, "mined_verdict", F.lit("allow")).alias("verdict"),
         F.when(F.col("rule").isNull(), F.col("confidence")).alias("confidence"))
