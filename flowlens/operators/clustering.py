@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from flowlens.operators.metrics import silhouette
 from flowlens.sources.snapshots import current_model_path
+from flowlens.sources.tables import KEY_COLUMN
 
 
 def kmeans(k: int, distance: str = "euclidean", seed: int = 42, max_iter: int = 20,
@@ -29,6 +30,21 @@ def kmeans(k: int, distance: str = "euclidean", seed: int = 42, max_iter: int =
                   initMode="k-means||", featuresCol=features, predictionCol="cluster_id")
 
 
+#: Training rows per partition; one partition is the work of one task in every iteration.
+ROWS_PER_PARTITION = 200_000
+
+
+def even_partitions(train: DataFrame, key: str = KEY_COLUMN, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """The same rows in partitions of about equal size, placed and ordered by a hash of their key.
+
+    k-means|| draws its first centres partition by partition. Placed like this, the same rows give
+    the same model however they were stored, and no iteration waits for one large partition. Small tables
+    get eight partitions.
+    """
+    parts = max(8, -(-train.count() // rows_per_partition))
+    return train.repartition(parts, F.xxhash64(key)).sortWithinPartitions(F.xxhash64(key), key)
+
+
 def centres_table(model: KMeansModel, assigned_train: DataFrame) -> DataFrame:
     """One row per fitted centre with the number of training rows assigned to it."""
     spark = assigned_train.sparkSession
@@ -62,7 +78,7 @@ def fit_candidates(train: DataFrame, candidates: Sequence[Candidate], seed: int
     """
     def fit(c: Candidate) -> KMeansModel:
         rows = nonzero_rows(train) if c.distance == "cosine" else train
-        return kmeans(c.k, c.distance, seed, c.max_iter).fit(rows)
+        return kmeans(c.k, c.distance, seed, c.max_iter).fit(even_partitions(rows))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(fit, candidates))

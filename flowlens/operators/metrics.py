@@ -7,6 +7,7 @@ which is a partial count, never from individual rows on the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -140,6 +141,54 @@ def silhouette(df: DataFrame, features: str = "features", cluster: str = "cluste
     return spark.createDataFrame(sorted(out, key=lambda t: str(t[0])), SILHOUETTE_SCHEMA).withColumnRenamed("split", by)
 
 
+def cosine_silhouette(df: DataFrame, features: str = "features", cluster: str = "cluster_id",
+                      by: str = "split") -> DataFrame:
+    """Mean silhouette per group with 1 - cosine similarity as the distance.
+
+    For vectors of length one the squared Euclidean distance is twice that, and a silhouette does not
+    change when all distances double. ``features`` is a vector column without all-zero rows.
+    """
+    from pyspark.ml.feature import Normalizer
+
+    unit = Normalizer(inputCol=features, outputCol="_unit").transform(df)
+    return silhouette(unit, "_unit", cluster, by)
+
+
+def ranking_auc(df: DataFrame, score: str, truth: str = "is_anomaly", by: Sequence[str] = ("split",),
+                scores_per_task: int = 1_000_000) -> DataFrame:
+    """Area under the ROC curve of any numeric score: n_anomalous, n_normal and auc per group.
+
+    That is the share of (anomalous, normal) pairs in which the anomalous row scores higher, equal scores
+    counting half. Rows are first counted per distinct score. The scores are then cut at their
+    quantiles into ranges; the normal rows below a score are those of the lower ranges, a small table,
+    and those before it in its own range. No task ever sorts all scores. Rows with a null score or
+    truth take no part, NaN is above all numbers, and auc is null if either kind is missing.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    by = list(by)
+    cells = df.where(F.col(score).isNotNull() & F.col(truth).isNotNull()).groupBy(
+        *by, F.col(score).cast("double").alias("_score")).agg(
+        F.count(F.when(F.col(truth) == 1, 1)).alias("_pos"), F.count(F.when(F.col(truth) != 1, 1)).alias("_neg"))
+    ranges = min(10_000, cells.count() // scores_per_task + 1)
+    cuts = cells.approxQuantile("_score", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
+    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)}), math.inf]
+    if len(splits) > 2:
+        cells = Bucketizer(splits=splits, inputCol="_score", outputCol="_range", handleInvalid="keep").transform(cells)
+    else:
+        cells = cells.withColumn("_range", F.lit(0.0))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    lower = cells.groupBy(*by, "_range").agg(F.sum("_neg").alias("_n")).select(
+        *by, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_lower"))
+    inside = Window.partitionBy(*by, "_range").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = cells.withColumn("_inside", F.coalesce(F.sum("_neg").over(inside), F.lit(0))).join(lower, [*by, "_range"])
+    below = F.col("_lower") + F.col("_inside") + F.col("_neg") / 2
+    totals = ranked.groupBy(*by).agg(F.sum("_pos").alias("n_anomalous"), F.sum("_neg").alias("n_normal"),
+                                     F.sum(F.col("_pos").cast("double") * below).alias("_won"))
+    pairs = F.col("n_anomalous").cast("double") * F.col("n_normal")
+    return totals.select(*by, "n_anomalous", "n_normal", F.when(pairs > 0, F.col("_won") / pairs).alias("auc"))
+
+
 def _point_scorer(tables: dict):
     """Pandas UDF scoring each point's silhouette against its group's cluster sums."""
 

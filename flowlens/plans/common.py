@@ -57,14 +57,6 @@ def labelled_current(spark: SparkSession, root: str) -> DataFrame:
     return with_clean_label(current_records(feed(spark, root))).where(has_label("label"))
 
 
-def keyed_modelling_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(modelling rows with split and label_key, dictionary)."""
-    dictionary = dictionary_for(spark, root)
-    rows = split_modelling_rows(spark, root)
-    rows = rows.join(F.broadcast(dictionary), on="label", how="left")
-    return rows, dictionary
-
-
 def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as a new Parquet table below ``folder`` and read it back.
 

@@ -8,6 +8,7 @@ replays the dedupe shuffle and a lost executor only costs a re-read of files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -45,12 +46,23 @@ class FeatureSet:
     source: DataFrame          # the same rows before featurising
 
 
-def featurized(spark: SparkSession, root: str) -> FeatureSet:
-    """Fit the featuriser on training rows and write the featurised modelling rows."""
+def require_non_negative(rows: DataFrame, numeric: list[str]) -> None:
+    """LDA reads features as word counts. Scaling keeps a sign, so the raw columns tell."""
+    if not rows.where(F.least(*numeric) < 0).isEmpty():
+        raise ValueError("LDA needs non-negative features; a numeric column holds a negative value")
+
+
+def featurized(spark: SparkSession, root: str, check: Callable[[DataFrame, list[str]], None] | None = None) -> FeatureSet:
+    """Fit the featuriser on training rows and write the featurised modelling rows.
+
+    ``check`` may refuse the rows before anything is fitted.
+    """
     layout = feature_layout(feed(spark, root))
     numeric, categorical = list(layout.numeric), list(layout.categorical)
     rows, dictionary = prepared_modelling_rows(spark, root)
     rows = rows.select("record_id", "split", "label", "label_key", *numeric, *categorical)
+    if check:
+        check(rows, numeric)
     model = fe.fit_featurizer(rows.where(F.col("split") == "train"), numeric, categorical)
     out = (model.transform(rows)
            .withColumn("is_anomaly", anomaly_truth("label"))
@@ -204,7 +216,7 @@ def kmeans_fit(spark: SparkSession, root: str, k: int = 23) -> DataFrame:
     """Euclidean k-means (k=23) on train features; saved together with its featuriser."""
     fs = featurized(spark, root)
     train = _train(fs)
-    model = clu.kmeans(k).fit(train)
+    model = clu.kmeans(k).fit(clu.even_partitions(train))
     save_bundle(spark, dataset_dir(spark, root, "models", f"kmeans_k{k}"), fs, model)
     return clu.centres_table(model, model.transform(train))
 
@@ -213,7 +225,7 @@ def kmeans_cosine(spark: SparkSession, root: str, k: int = 23) -> DataFrame:
     """Cosine k-means (k=23) on the non-zero train feature vectors."""
     fs = featurized(spark, root)
     train = clu.nonzero_rows(_train(fs))
-    model = clu.kmeans(k, "cosine").fit(train)
+    model = clu.kmeans(k, "cosine").fit(clu.even_partitions(train))
     return clu.centres_table(model, model.transform(train))
 
 
@@ -226,7 +238,8 @@ SWEEP_SCHEMA = T.StructType([
 ])
 
 
-def _sweep(spark: SparkSession, root: str, ks, resume: bool) -> DataFrame:
+def sweep(spark: SparkSession, root: str, ks, resume: bool = False) -> DataFrame:
+    """Fit (or load, to resume) and save k-means for each k, with test silhouette and class profiles."""
     fs = featurized(spark, root)
     train = _train(fs)
     folder = dataset_dir(spark, root, "sweep")
@@ -238,7 +251,7 @@ def _sweep(spark: SparkSession, root: str, ks, resume: bool) -> DataFrame:
             # The feed may have grown: a saved model only fits the features of its own featuriser.
             model, rows = bundle.stages[-1], fe.drop_estimator(bundle).transform(fs.source)
         else:
-            model, rows, source = clu.kmeans(k).fit(train), fs.rows, "fitted"
+            model, rows, source = clu.kmeans(k).fit(clu.even_partitions(train)), fs.rows, "fitted"
             save_bundle(spark, f"{folder}/k={k}", fs, model)
         assigned = model.transform(rows)
         for split in ("train", "test"):
@@ -252,12 +265,12 @@ def _sweep(spark: SparkSession, root: str, ks, resume: bool) -> DataFrame:
 
 def kmeans_train_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save k-means for k in 2, 23, 100, 150 with test silhouette and class profiles."""
-    return _sweep(spark, root, SWEEP_KS, resume=False).drop("source")
+    return sweep(spark, root, SWEEP_KS, resume=False).drop("source")
 
 
 def resume_kmeans_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Continue a k sweep: k values whose model is already saved are loaded, the rest fitted."""
-    return _sweep(spark, root, SWEEP_KS, resume=True)
+    return sweep(spark, root, SWEEP_KS, resume=True)
 
 
 def score_by_name(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -273,7 +286,7 @@ def score_by_name(spark: SparkSession, root: str, name: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, root: str, k: int = 23) -> DataFrame:
     """Score all current records with the sweep's model for ``k``, fitted only if none is saved yet."""
     if current_model_path(spark, dataset_dir(spark, root, "sweep", f"k={k}", "model")) is None:
-        _sweep(spark, root, [k], resume=True)
+        sweep(spark, root, [k], resume=True)
     return score_by_name(spark, root, str(k))
 
 
@@ -285,13 +298,20 @@ TUNE_SCHEMA = T.StructType([
 ])
 
 
+def fit_chain(train: DataFrame, numeric: list[str], categorical: list[str], candidate: clu.Candidate) -> PipelineModel:
+    """Fit the featuriser on all rows of ``train`` and k-means on those that its distance allows."""
+    featurizer = fe.fit_featurizer(train, numeric, categorical)
+    model = clu.fit_candidates(featurizer.transform(train).select("record_id", "features"), [candidate])[0]
+    return PipelineModel(stages=[*featurizer.stages, model])
+
+
 def kmeans_tune(spark: SparkSession, root: str, grid=None, parallelism: int = 2) -> DataFrame:
     """Tune k-means over distance and k on an inner validation split, refit the winner on all
     training rows, score it on test and save both the unfitted chain and the best model."""
     grid = grid or TUNE_GRID
     layout = feature_layout(feed(spark, root))
     numeric, categorical = list(layout.numeric), list(layout.categorical)
-    rows, _ = prepared_modelling_rows(spark, root, with_dictionary=False)
+    rows, dictionary = prepared_modelling_rows(spark, root)
     rows = rows.select("record_id", "split", "draw", *numeric, *categorical)
     train_all = rows.where(F.col("split") == "train")
     # Inner split of the training rows: the same per-record draw, rescaled to [0, 1).
@@ -310,7 +330,8 @@ def kmeans_tune(spark: SparkSession, root: str, grid=None, parallelism: int = 2)
     chain = Pipeline(stages=[*fe.featurizer_stages(numeric, categorical), clu.kmeans(winner.k, winner.distance, max_iter=winner.max_iter)])
     folder = dataset_dir(spark, root, "tuning")
     save_model(spark, f"{folder}/pipeline", chain)
-    best_model = chain.fit(train_all)
+    best_model = fit_chain(train_all, numeric, categorical, winner)
+    SnapshotTable(spark, f"{folder}/dictionary").commit(dictionary.coalesce(1), "dictionary")
     save_model(spark, f"{folder}/best_model", best_model)
     test_rows = best_model.transform(rows.where(F.col("split") == "test"))
     test_sil = clu.score_silhouette(best_model.stages[-1], test_rows.drop("cluster_id"), "test")
@@ -325,14 +346,16 @@ def _saved_k(spark: SparkSession, root: str, model: str = DETECTION_MODEL) -> in
 
 
 def _lda_rows(spark: SparkSession, root: str, fs: FeatureSet) -> DataFrame:
-    base.check_non_negative(fs.rows)  # test rows too, before anything is fitted
     lda = base.fit_lda(_train(fs), _saved_k(spark, root))
     return base.topics(lda, fs.rows)
 
 
 def lda_topics(spark: SparkSession, root: str) -> DataFrame:
-    """Online LDA with as many topics as km_k23 has clusters: mixture and dominant topic."""
-    fs = featurized(spark, root)
+    """Online LDA with as many topics as km_k23 has clusters: mixture and dominant topic.
+
+    Fails on a negative numeric value before anything is fitted.
+    """
+    fs = featurized(spark, root, check=require_non_negative)
     return _lda_rows(spark, root, fs).select("record_id", "split", "topic_distribution", "prediction")
 
 
@@ -343,6 +366,11 @@ def _mlp_binary_scores(fs: FeatureSet) -> DataFrame:
     return out.withColumn("probability", p).withColumn("prediction", F.when(p > 0.5, 1.0).otherwise(0.0))
 
 
+def binary_perceptron_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Test rows with the probability of an anomaly that a perceptron gives them, and the truth."""
+    return _mlp_binary_scores(featurized(spark, root)).select("split", "probability", "is_anomaly")
+
+
 def mlp_binary(spark: SparkSession, root: str) -> DataFrame:
     """Perceptron (features-100-2) separating normal from anomalous, scored on test rows."""
     fs = featurized(spark, root)
@@ -399,7 +427,7 @@ def model_comparison(spark: SparkSession, root: str, parallelism: int = 4) -> Da
     The four model fits and scorings are independent Spark jobs over the same featurised
     table, so they are submitted concurrently from driver threads.
     """
-    fs = featurized(spark, root)
+    fs = featurized(spark, root, check=require_non_negative)
 
     def kmeans_card() -> list:
         return [("kmeans", r.split, r.metric, r.value) for r in _kmeans_scorecard(spark, root, fs).collect()]
@@ -430,8 +458,7 @@ def refit_with_swapped_estimator(spark: SparkSession, root: str) -> DataFrame:
                                                  featuresCol="features", topicDistributionCol="topic_vec")])
     rows, _ = prepared_modelling_rows(spark, root, with_dictionary=False)
     rows = rows.select("record_id", "split", *numeric, *categorical)
-    if not rows.where(F.least(*numeric) < 0).isEmpty():
-        raise ValueError("LDA needs non-negative features; a numeric column holds a negative value")
+    require_non_negative(rows, numeric)
     train = rows.where(F.col("split") == "train")
     fitted = swapped.fit(train)
     out = base.topics(fitted.stages[-1], PipelineModel(stages=fitted.stages[:-1]).transform(rows))

@@ -17,7 +17,7 @@ from flowlens.operators import monitoring as mon
 from flowlens.operators import profiles as prof
 from flowlens.operators.assign import assign_to_centroids
 from flowlens.operators.records import current_records, modelling_rows, scoring_rows
-from flowlens.plans.common import CATALOG, CENTROIDS, feed, keyed_modelling_rows, numeric_columns
+from flowlens.plans.common import CATALOG, CENTROIDS, feed, numeric_columns, prepared_modelling_rows
 from flowlens.plans.feed import CURRENT_RECORDS_SQL
 from flowlens.plans.labels import DICTIONARY_SQL
 from flowlens.plans.splits import MODELLING_SQL
@@ -88,7 +88,7 @@ def _centres(spark: SparkSession, root: str, model: str):
 
 def assigned_modelling_rows(spark: SparkSession, root: str, model: str = DETECTION_MODEL):
     """(modelling rows with split, label_key, cluster_id and distance; dictionary)."""
-    rows, dictionary = keyed_modelling_rows(spark, root)
+    rows, dictionary = prepared_modelling_rows(spark, root)
     numeric = numeric_columns(spark, root)
     return assign_to_centroids(rows, numeric, _centres(spark, root, model)), dictionary
 
