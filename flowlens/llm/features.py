@@ -130,8 +130,13 @@ def sampled_features(docs: DataFrame, chosen: DataFrame,
     table = map_batches(joined.select("target", "text"), compute, "target double, features binary").toArrow()
     if not table.num_rows:
         return np.zeros((0, 0), np.float32), np.zeros(0)
-    rows = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32)
-    return rows.reshape(table.num_rows, -1), table["target"].to_numpy()
+    target, found = table["target"].to_numpy(), table["features"]
+    rows = np.empty((len(target), len(found[0].as_buffer()) // 4), np.float32)
+    for row, value in zip(rows, found):
+        row[:] = np.frombuffer(value.as_buffer(), np.float32)
+    del table, found
+    pa.default_memory_pool().release_unused()
+    return rows, target
 
 
 def sample_by_hash(rows: DataFrame, most: int) -> DataFrame:

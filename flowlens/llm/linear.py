@@ -28,10 +28,13 @@ class Scaled:
     """Columns with mean 0 and deviation 1, and how to undo that in a model's weights."""
 
     def __init__(self, rows: np.ndarray):
-        self.mean = rows.mean(0)
-        deviation = rows.std(0)
+        self.mean = rows.mean(0, dtype=np.float64)
+        self.rows = np.ones((len(rows), rows.shape[1] + 1), np.float32)  # the only copy of the rows
+        centred = self.rows[:, :-1]
+        np.subtract(rows, self.mean, out=centred, casting="same_kind")
+        deviation = np.sqrt(np.einsum("ij,ij->j", centred, centred, dtype=np.float64) / max(1, len(rows)))
         self.factor = np.where(deviation > 1e-9, 1 / np.maximum(deviation, 1e-9), 0)
-        self.rows = np.hstack([(rows - self.mean) * self.factor, np.ones((len(rows), 1))]).astype(np.float32)
+        centred *= self.factor.astype(np.float32)
 
     def weights(self, fitted: np.ndarray) -> tuple[np.ndarray, float]:
         """Weights and intercept for rows that are not scaled."""
