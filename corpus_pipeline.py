@@ -3,6 +3,10 @@
 Every stage takes ``(spark, docs, tables_dir)`` and works on all that the one before it kept. The
 filters learn from the ``labels`` table in ``tables_dir``. Rejected documents and duplicates are
 gone after their stage; the last stage returns where each document's tokens go.
+
+A null text counts as an empty one, which the quality rules reject. Rows that
+repeat both ``doc_id`` and text share every decision, so they stay or go together. Other columns are kept up to
+the last stage, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
