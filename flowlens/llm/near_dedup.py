@@ -222,8 +222,7 @@ def _possible(least: float) -> Column:
 
 def _pairs_with_leaders(rare: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of each text and the leaders of its rare shingles."""
-    leaders = rare.groupBy("shingle").agg(F.min(F.struct(
-        F.xxhash64("text_id").alias("order"), "text_id", "root", "shingles", "left")).alias("y"))
+    leaders = rare.groupBy("shingle").agg(F.min(F.struct("text_id", "root", "shingles", "left")).alias("y"))
     return rare.alias("x").join(leaders, "shingle").where(_possible(least)).select(
         F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
 
@@ -268,22 +267,22 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         docs.select("doc_id", "text", _text_id(F.col("text")).alias("text_id"))
         .join(chosen, ["doc_id", "text_id"]).dropDuplicates(["text_id"])), "sequences")
 
-    leaders = members.groupBy("key").agg(F.min(F.struct(
-        F.xxhash64("text_id").alias("order"), "text_id", "shingles")).alias("leader"))
+    # The smallest hash leads, as in the search for components, which then takes few rounds.
+    leaders = members.groupBy("key").agg(F.min(F.struct("text_id", "shingles")).alias("leader"))
     shorter = F.least("shingles", "leader.shingles") / F.greatest("shingles", "leader.shingles")
     pairs = members.join(leaders, "key").where((F.col("text_id") != F.col("leader.text_id")) & (shorter >= least)).select(
         F.col("text_id").alias("a"), F.col("leader.text_id").alias("b")).distinct()
-    links = written(_verified(pairs, sequences, least), "near-links")
-    roots = components(links)
+    roots = components(_verified(pairs, sequences, least))
 
     placed = _placed(members.select("text_id", "key"), roots)
     mixed_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     unsettled = placed.join(mixed_keys, "key", "left_semi").select("text_id").distinct()
-    rare = written(_rare_shingles(written(sequences.join(unsettled, "text_id"), "unsettled"), least), "rare-shingles")
-    for candidates in (_pairs_with_leaders, _pairs_between_classes):
-        pairs = candidates(_placed(rare, roots), least)
-        links = links.union(written(_verified(pairs, sequences, least), "near-links"))
-        roots = components(links)
+    unsettled = written(sequences.join(unsettled, "text_id"), "unsettled")
+    if not unsettled.isEmpty():
+        rare = written(_rare_shingles(unsettled, least), "rare-shingles")
+        for candidates in (_pairs_with_leaders, _pairs_between_classes):
+            pairs = candidates(_placed(rare, roots), least)
+            roots = components(_verified(pairs, unsettled, least), roots)
 
     documents = every.select("doc_id", "text_id").join(
         roots.withColumnRenamed("node", "text_id"), "text_id", "left")

@@ -214,3 +214,12 @@ def test_page_layout():
         "Head ing\n\nab\n\none\n\ntwo\nthree\n\n- x\n  3. n\n- y\n\nName   Count\napple  3\n\n& end")
     assert html_text.visible_text(None) == html_text.visible_text("") == ""
     assert html_text.visible_text("<div>" * 20000 + "deep") == "deep"
+
+
+def test_components_go_on_from_earlier_links(spark):
+    link = lambda *pairs: spark.createDataFrame(pairs, "a string, b string")
+    earlier = components(link(("a", "b"), ("c", "d"), ("e", "f")))
+    later = components(link(("b", "d"), ("d", "g"), ("h", "i"), ("a", "b")), earlier)
+    assert {r.node: r.root for r in later.collect()} == dict(zip("abcdefghi", "aaaaeeahh"))
+    assert components(link(("a", "b")), earlier).exceptAll(earlier).isEmpty()
+    assert components(link(("a", "a"))).isEmpty()
