@@ -43,6 +43,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 SKETCHES, SKETCH_SHINGLES = 16, 3
 #: Shingles are counted in so many buckets, to tell rare ones from common ones.
 COUNTERS = 1 << 20
+#: Which shingles a text has, in 512 bits: each shingle flips one of them.
+BIT_COLUMNS = [f"bits_{k}" for k in range(8)]
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -200,12 +202,16 @@ def _rare_shingles(sequences: DataFrame, least: float) -> DataFrame:
                 left = len(shingles) - np.arange(len(shingles))
                 chosen = (texts[order] > 1) & (left >= least * len(shingles) - 1e-6)
                 size = int(chosen.sum())
+                flips = np.bincount(shingles % (64 * len(BIT_COLUMNS)), minlength=64 * len(BIT_COLUMNS)) & 1
+                bits = np.packbits(flips.astype(np.uint8)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([text_id.as_py()] * size, pa.binary()), pa.array(shingles[order][chosen].view(np.int32)),
-                     pa.array(np.full(size, len(shingles), np.int32)), pa.array(left[chosen].astype(np.int32))],
-                    ["text_id", "shingle", "shingles", "left"])
+                     pa.array(np.full(size, len(shingles), np.int32)), pa.array(left[chosen].astype(np.int32)),
+                     *(pa.array(np.full(size, value)) for value in bits)],
+                    ["text_id", "shingle", "shingles", "left", *BIT_COLUMNS])
 
-    return map_batches(sequences, compute, "text_id binary, shingle int, shingles int, left int")
+    return map_batches(sequences, compute, "text_id binary, shingle int, shingles int, left int, "
+                       + ", ".join(f"{name} long" for name in BIT_COLUMNS))
 
 
 def _placed(texts: DataFrame, roots: DataFrame) -> DataFrame:
@@ -215,14 +221,22 @@ def _placed(texts: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _possible(least: float) -> Column:
-    """Whether texts x and y of different classes can be near duplicates whose first common shingle is this."""
-    needed = least / (1 + least) * (F.col("x.shingles") + F.col("y.shingles")) - 1e-6
-    return (F.col("x.root") != F.col("y.root")) & (F.least("x.left", "y.left") >= needed)
+    """Whether texts x and y of different classes can be near duplicates whose first common shingle is this.
+
+    Shingles that both texts have flip the same bits, so the texts differ in at least as many
+    shingles as bits (bitmap filter; Sandes et al., 2020).
+    """
+    total = F.col("x.shingles") + F.col("y.shingles")
+    needed = least / (1 + least) * total - 1e-6
+    differing = sum((F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in BIT_COLUMNS), F.lit(0))
+    return ((F.col("x.root") != F.col("y.root")) & (F.least("x.left", "y.left") >= needed)
+            & (differing <= total - 2 * needed))
 
 
 def _pairs_with_leaders(rare: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of each text and the leaders of its rare shingles."""
-    leaders = rare.groupBy("shingle").agg(F.min(F.struct("text_id", "root", "shingles", "left")).alias("y"))
+    leaders = rare.groupBy("shingle").agg(F.min(F.struct(
+        "text_id", "root", "shingles", "left", *BIT_COLUMNS)).alias("y"))
     return rare.alias("x").join(leaders, "shingle").where(_possible(least)).select(
         F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
 
