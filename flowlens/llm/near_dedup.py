@@ -11,9 +11,9 @@ Equal texts are one text from the start. Candidates that share a sketch are firs
 common leader, which settles most of them. Where a sketch still holds several classes, as for pages
 with a long template in common, its texts are split by their rarest shingles: two near duplicates
 have so many shingles in common that one of them is among the rarest of both (prefix filtering;
-Chaudhuri et al., 2006; Xiao et al., 2008). Texts that share such a shingle are compared with a
-leader again, and then with every text of another class that their lengths and the places of the
-shingle allow. No near duplicates that share a sketch are missed, and a template itself, which is
+Chaudhuri et al., 2006; Xiao et al., 2008). Texts that share such a shingle are compared with drawn
+members of its largest class, and then with every text of another class that their lengths and the
+places of the shingle allow. No near duplicates that share a sketch are missed, and a template itself, which is
 common, brings no texts together.
 
 Texts of fewer than five words have one shingle, the whole text. Null counts as an empty text, and
@@ -43,6 +43,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 SKETCHES, SKETCH_SHINGLES = 16, 3
 #: Shingles are counted in so many buckets, to tell rare ones from common ones.
 COUNTERS = 1 << 20
+#: So often texts are compared with drawn members of large classes before all other pairs are.
+LEADER_TURNS = 2
 #: Which shingles a text has, in 512 bits: each shingle flips one of them.
 BIT_COLUMNS = [f"bits_{k}" for k in range(8)]
 _NONE = np.uint64(2**64 - 1)
@@ -233,12 +235,18 @@ def _possible(least: float) -> Column:
             & (differing <= total - 2 * needed))
 
 
-def _pairs_with_leaders(rare: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of each text and the leaders of its rare shingles."""
-    leaders = rare.groupBy("shingle").agg(F.min(F.struct(
-        "text_id", "root", "shingles", "left", *BIT_COLUMNS)).alias("y"))
+def _pairs_with_leaders(rare: DataFrame, least: float, turn: int) -> DataFrame:
+    """Pairs (a, b) of each text and a member of the largest class of each of its rare shingles.
+
+    Every shingle and ``turn`` draws another member, so a text meets many members of a large class
+    and joins it unless it is like few of them. A shingle gives at most one pair for each of its texts.
+    """
+    drawn = F.xxhash64("text_id", "shingle", F.lit(turn)).alias("drawn")
+    leaders = rare.groupBy("shingle", "root").agg(F.count("*").alias("size"), F.min(F.struct(
+        drawn, "text_id", "root", "shingles", "left", *BIT_COLUMNS)).alias("y")).groupBy("shingle").agg(
+        F.max_by("y", "size").alias("y"), F.count("*").alias("classes")).where("classes > 1")
     return rare.alias("x").join(leaders, "shingle").where(_possible(least)).select(
-        F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
+        F.least("x.text_id", "y.text_id").alias("a"), F.greatest("x.text_id", "y.text_id").alias("b")).distinct()
 
 
 def _pairs_between_classes(rare: DataFrame, least: float) -> DataFrame:
@@ -294,9 +302,11 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     unsettled = written(sequences.join(unsettled, "text_id"), "unsettled")
     if not unsettled.isEmpty():
         rare = written(_rare_shingles(unsettled, least), "rare-shingles")
-        for candidates in (_pairs_with_leaders, _pairs_between_classes):
-            pairs = candidates(_placed(rare, roots), least)
+        for turn in range(LEADER_TURNS):
+            pairs = _pairs_with_leaders(_placed(rare, roots), least, turn)
             roots = components(_verified(pairs, unsettled, least), roots)
+        pairs = _pairs_between_classes(_placed(rare, roots), least)
+        roots = components(_verified(pairs, unsettled, least), roots)
 
     documents = every.select("doc_id", "text_id").join(
         roots.withColumnRenamed("node", "text_id"), "text_id", "left")
