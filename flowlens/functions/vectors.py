@@ -67,3 +67,21 @@ def argmax_position(values: Column | str) -> Column:
 def argmax_of_columns(columns: Sequence[str]) -> Column:
     """0-based position of the largest of ``columns``, the first one on ties."""
     return argmax_position(F.array(*[F.col(c) for c in columns]))
+
+
+def largest_deviations(columns: Sequence[str], usual: Sequence[tuple[float | None, float | None]], n: int) -> Column:
+    """The ``n`` columns farthest from their usual values, as an array of (name, deviation), farthest first.
+
+    ``usual`` holds the mean and standard deviation of each column. A column that never varies has
+    deviation 0. Distances are compared after rounding to 9 places, ties in column order. Null
+    without means.
+    """
+    if any(mean is None for mean, _ in usual):
+        return F.lit(None).cast("array<struct<name:string,deviation:double>>")
+    found = []
+    for i, (column, (mean, spread)) in enumerate(zip(columns, usual)):
+        deviation = (F.col(column) - F.lit(mean)) / F.lit(spread) if spread else F.lit(0.0)
+        found.append(F.struct((-F.round(F.abs(deviation), 9)).alias("order"), F.lit(i).alias("i"),
+                              F.lit(column).alias("name"), deviation.alias("deviation")))
+    return F.transform(F.slice(F.array_sort(F.array(*found)), 1, n), lambda d: F.struct(
+        d["name"].alias("name"), d["deviation"].alias("deviation")))

@@ -8,11 +8,12 @@ which is a partial count, never from individual rows on the driver.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,6 +190,31 @@ def ranking_auc(df: DataFrame, score: str, truth: str = "is_anomaly", by: Sequen
     return totals.select(*by, "n_anomalous", "n_normal", F.when(pairs > 0, F.col("_won") / pairs).alias("auc"))
 
 
+def usual_values(rows: DataFrame, columns: Sequence[str], usual: Column) -> list[tuple[float | None, float | None]]:
+    """Each column's mean over the ``usual`` rows and its sample standard deviation over all ``rows``."""
+    found = rows.agg(*[F.avg(F.when(usual, F.col(c))) for c in columns], *[F.stddev_samp(c) for c in columns]).first()
+    return list(zip(found[:len(columns)], found[len(columns):]))
+
+
+def adjusted_rand_index(cells: Sequence[tuple[int, int, int]]) -> float | None:
+    """Agreement of two groupings from (group in one, group in the other, rows); None without rows.
+
+    1 for equal groupings whatever their numbers, about 0 for unrelated ones (Hubert and Arabie, 1985).
+    """
+    one, other = Counter(), Counter()
+    for a, b, n in cells:
+        one[a] += n
+        other[b] += n
+    total = sum(one.values())
+    if not total:
+        return None
+    both, in_one, in_other = (sum(math.comb(n, 2) for n in sizes) for sizes in (
+        [n for _, _, n in cells], one.values(), other.values()))
+    expected = in_one * in_other / max(1, math.comb(total, 2))
+    most = (in_one + in_other) / 2
+    return 1.0 if most == expected else (both - expected) / (most - expected)
+
+
 def _point_scorer(tables: dict):
     """Pandas UDF scoring each point's silhouette against its group's cluster sums."""
 

@@ -482,6 +482,9 @@ def model_round_trip(spark: SparkSession, root: str, k: int = 23) -> DataFrame:
     # Score with the saved copy from a new session that shares nothing but the files.
     fresh = spark.newSession()
     loaded = PipelineModel.load(current_model_path(fresh, f"{folder}/model"))
+    kept = SnapshotTable(fresh, f"{folder}/dictionary").read()
+    if set(map(tuple, kept.collect())) != set(map(tuple, dictionary.select(kept.columns).collect())):
+        raise RuntimeError("the saved label dictionary differs from the one that was saved")
     fresh_rows = fresh.read.parquet(*rows.inputFiles())
     scored_path = f"{folder}/scored-{uuid.uuid4().hex[:12]}"
     (loaded.transform(fresh_rows).select("record_id", F.col("cluster_id").alias("cluster_after"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.labels import anomaly_truth
+from flowlens.functions.labels import NORMAL_LABEL, anomaly_truth
+from flowlens.functions.vectors import largest_deviations
 from flowlens.operators import metrics as met
 from flowlens.operators import monitoring as mon
 from flowlens.operators import profiles as prof
@@ -110,7 +111,10 @@ def flagged_modelling_rows(spark: SparkSession, root: str, model: str = DETECTIO
 def flagged_traffic(spark: SparkSession, root: str, model: str = DETECTION_MODEL) -> DataFrame:
     """All current records with every numeric present, labelled or not, with cluster, the
     cluster's ``mapped_label`` and flag."""
-    assigned, dictionary = assigned_modelling_rows(spark, root, model)
+    return _flagged_traffic(spark, root, *assigned_modelling_rows(spark, root, model), model)
+
+
+def _flagged_traffic(spark: SparkSession, root: str, assigned: DataFrame, dictionary: DataFrame, model: str) -> DataFrame:
     mapping = mapping_for(spark, root, assigned, dictionary, model)
     numeric = numeric_columns(spark, root)
     traffic = assign_to_centroids(scoring_rows(feed(spark, root)), numeric, _centres(spark, root, model))
@@ -364,6 +368,39 @@ FROM tr GROUP BY 1, 2
 """
 
 
+def explain_flagged_records(spark: SparkSession, root: str) -> DataFrame:
+    """Why a connection was flagged: the three features in which it lies farthest from normal traffic.
+
+    A deviation is the distance from the mean of normal training rows in standard deviations of all
+    training rows.
+    """
+    numeric = numeric_columns(spark, root)
+    assigned, dictionary = assigned_modelling_rows(spark, root)
+    usual = met.usual_values(assigned.where(F.col("split") == "train"), numeric, F.col("label") == NORMAL_LABEL)
+    flagged = _flagged_traffic(spark, root, assigned, dictionary, DETECTION_MODEL).where(F.col("flag") == 1.0)
+    largest = largest_deviations(numeric, usual, 3)
+    return flagged.select("record_id", "cluster_id", largest.alias("d")).select(
+        "record_id", "cluster_id", F.col("d.name").alias("features"), F.col("d.deviation").alias("deviations"))
+
+
+EXPLAIN_FLAGGED_RECORDS_SQL = f"""
+WITH {TRAFFIC_SQL},
+long AS ({" UNION ALL ".join(f"""
+  SELECT record_id, cluster_id, {i} AS i, '{c}' AS name,
+         CASE WHEN m IS NULL THEN NULL WHEN coalesce(s, 0) = 0 THEN 0.0 ELSE ({c} - m) / s END AS deviation
+  FROM tr, (SELECT avg({c}) FILTER (WHERE clean = 'normal') AS m, stddev_samp({c}) AS s FROM ms WHERE split = 'train')
+  WHERE flag = 1""" for i, c in enumerate(NUMERIC_SQL_COLUMNS))}
+),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY round(abs(deviation), 9) DESC, i) AS place FROM long
+  QUALIFY place <= 3
+)
+SELECT record_id, cluster_id, list(name ORDER BY place) FILTER (WHERE deviation IS NOT NULL) AS features,
+       list(deviation ORDER BY place) FILTER (WHERE deviation IS NOT NULL) AS deviations
+FROM top GROUP BY 1, 2
+"""
+
+
 def hot_destination_report(spark: SparkSession, root: str) -> DataFrame:
     """The 20 destinations with the most flagged connections."""
     return mon.hot_destinations(flagged_traffic(spark, root), 20)

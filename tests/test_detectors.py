@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from flowlens.operators import clustering as clu
 from flowlens.operators import metrics as met
 from flowlens.plans import capture, capture_models, detectors, models
-from flowlens.plans.common import prepared_modelling_rows
+from flowlens.plans.common import dataset_dir, prepared_modelling_rows
+from flowlens.sources.snapshots import current_model_path
 
 
 def test_ranking_auc_equals_mllib_and_all_pairs(spark):
@@ -180,3 +181,27 @@ def test_capture_jobs(spark, odd):
     assert len({r.file_name for r in files}) == len(files)
     assert sorted(capture_models.triage_capture_files(spark, odd).collect()) == sorted(files)
     assert capture_models.alerts(spark, odd).count() == alerts
+
+
+def test_adjusted_rand_index_equals_pair_counts():
+    draw = random.Random(3)
+    x, y = ([draw.randrange(4) for _ in range(80)] for _ in range(2))
+    y = [a if draw.random() < 0.6 else b for a, b in zip(x, y)]
+    pairs = [(x[i] == x[j], y[i] == y[j]) for i in range(80) for j in range(i)]
+    both, one, other = (sum(map(f, pairs)) for f in (all, lambda p: p[0], lambda p: p[1]))
+    expected = one * other / len(pairs)
+    found = met.adjusted_rand_index([(*k, n) for k, n in Counter(zip(x, y)).items()])
+    assert found == pytest.approx((both - expected) / ((one + other) / 2 - expected))
+    assert met.adjusted_rand_index([(0, 5, 3), (1, 2, 4)]) == 1.0
+    assert met.adjusted_rand_index([(0, 0, 1)]) == 1.0
+    assert met.adjusted_rand_index([]) is None
+
+
+def test_kmeans_restarts(spark, sf0001):
+    rows = detectors.kmeans_restarts(spark, sf0001, k=5, seeds=(42, 43, 44)).collect()
+    assert [r.seed for r in rows] == [42, 43, 44]
+    best, = (r for r in rows if r.is_best)
+    assert best.cost == min(r.cost for r in rows) and best.agreement == 1.0
+    assert all(-1 <= r.agreement <= 1 for r in rows)
+    saved = current_model_path(spark, dataset_dir(spark, sf0001, "models", "kmeans_k5_restarts", "model"))
+    assert saved is not None

@@ -24,6 +24,7 @@ CASES = [
     (sm.category_detection_summary, sm.CATEGORY_DETECTION_SUMMARY_SQL),
     (sm.cluster_purity_entropy, sm.CLUSTER_PURITY_ENTROPY_SQL),
     (sm.sensor_daily_anomaly_rate, sm.SENSOR_DAILY_ANOMALY_RATE_SQL),
+    (sm.explain_flagged_records, sm.EXPLAIN_FLAGGED_RECORDS_SQL),
     (sm.hot_destination_report, sm.HOT_DESTINATION_REPORT_SQL),
     (sm.attack_incidents, sm.ATTACK_INCIDENTS_SQL),
     (sm.cluster_share_drift_by_day, sm.CLUSTER_SHARE_DRIFT_BY_DAY_SQL),
