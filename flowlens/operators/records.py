@@ -20,12 +20,13 @@ def current_records(feed: DataFrame, key: str = KEY_COLUMN, order: str = "ingest
     """Keep, per ``key``, the row with the latest ``order`` value.
 
     Rows equal in both columns are copies, so which copy survives does not matter.  The
-    plan is one shuffle on ``key`` plus a sort within partitions; Spark inserts a
-    map-side group limit before the shuffle, so re-deliveries are dropped early.
-    Columns not used downstream are pruned by the optimizer before the shuffle.
+    plan is one shuffle on ``key`` plus a sort within partitions.  Rows are dealt by ``key``
+    before they are sorted: a piece of a compressed file holds millions of rows, and sorting
+    those would take gigabytes in one task.  Columns not used downstream are pruned by the
+    optimizer before the shuffle.
     """
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return (feed.withColumn("_rn", F.row_number().over(w))
+    return (feed.repartition(F.col(key)).withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
             .drop("_rn"))
 

@@ -146,3 +146,11 @@ def test_saved_model_scores_like_the_fitted_one(spark):
     before = [r.cluster_id for r in model.transform(df).collect()]
     after = [r.cluster_id for r in score_with_saved_model(df, folder).collect()]
     assert before == after and len(set(before)) == 3
+
+
+def test_current_records_deals_rows_before_sorting_them(spark, sf0001):
+    from flowlens.operators.records import current_records
+    current = current_records(spark.read.parquet(f"{sf0001}/conn_records.parquet"))
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    dealt = plan[plan.index("Exchange hashpartitioning(record_id"):]
+    assert "Sort" not in dealt and "WindowGroupLimit" not in dealt
