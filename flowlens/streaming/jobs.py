@@ -15,10 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from flowlens.functions.labels import clean_label
 from flowlens.functions.vectors import nearest_center
@@ -81,29 +83,33 @@ def dedupe_stream(stream: DataFrame, sink: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Pass on the first arrival of every record to the Parquet sink at ``sink``.
 
-    Keyed state (one flag per record id, kept in the state store next to the checkpoint)
-    remembers which ids were already passed on; within a micro-batch the arrival with the
-    smallest ingest_ts wins.  The cost of a micro-batch grows with the batch, not with the
-    history, and the file sink plus checkpoint write every micro-batch exactly once.
+    Rows are dealt by record id. Within a micro-batch the arrival with the smallest ingest_ts wins,
+    for all ids of a partition at once; keyed state (one flag per record id, kept in the state
+    store next to the checkpoint) then remembers which ids were already passed on.  The cost of a
+    micro-batch grows with the batch, not with the history, and the file sink plus checkpoint write
+    every micro-batch exactly once.
     """
-    def first_arrival(key, batches, state):
-        """Per record id: emit the earliest arrival once; later arrivals only see the state."""
-        seen = state.exists
-        best, best_ts = None, None
-        for pdf in batches:
-            if seen or pdf.empty:
-                continue
-            i = int(pdf["ingest_ts"].to_numpy().argmin())
-            ts = pdf["ingest_ts"].iat[i]
-            if best is None or ts < best_ts:
-                best, best_ts = pdf.iloc[i:i + 1], ts
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    out = stream.groupBy("record_id").applyInPandasWithState(
-        first_arrival, outputStructType=stream.schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    def first_arrivals(batches):
+        def earliest(held):
+            table = pa.Table.from_batches(held).combine_chunks()
+            order = pc.sort_indices(table, sort_keys=[("record_id", "ascending"), ("ingest_ts", "ascending")])
+            ids = table.column("record_id").take(order).combine_chunks()
+            codes = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            return table.take(order.filter(pa.array(np.append(True, codes[1:] != codes[:-1])))).combine_chunks().to_batches()
+
+        held, rows, kept = [], 0, 0
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+                rows += batch.num_rows
+            if rows > 2 * kept + 100_000:  # repeated deliveries do not pile up
+                held = earliest(held)
+                rows = kept = sum(b.num_rows for b in held)
+        if held:
+            yield from earliest(held)
+
+    first = stream.repartition(F.col("record_id")).mapInArrow(first_arrivals, stream.schema)
+    out = first.dropDuplicates(["record_id"])
     return _append(out, sink, checkpoint, trigger)
 
 

@@ -54,6 +54,17 @@ def test_dedupe_keeps_first_arrival_across_restarts(spark, sf0001):
     assert out == {1: "first.", 2: "normal.", 3: "normal."}
 
 
+def test_dedupe_judges_all_ids_of_a_partition_at_once(spark, sf0001):
+    folder, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    h = dt.timedelta(hours=1)
+    _land(_rows(spark, sf0001, [(i % 50, T0, T0 + (i // 50) * h, f"{i // 50}.") for i in range(200)]), folder)
+    query = jobs.dedupe_stream(jobs.read_stream(spark, folder, _template(spark, sf0001).schema), f"{out}/sink", f"{out}/ckpt")
+    jobs.run(query)
+    assert "FlatMapGroupsInPandasWithState" not in query._jsq.explainInternal(False)
+    assert sorted(tuple(r) for r in jobs.read_deduped(spark, f"{out}/sink").select("record_id", "label").collect()) == [
+        (i, "0.") for i in range(50)]
+
+
 def test_windowed_label_counts_drop_late_rows(spark, sf0001):
     folder, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("land-", "sink-", "ckpt-"))
     sink, ckpt = os.path.join(sink, "out"), os.path.join(ckpt, "c")
