@@ -473,8 +473,7 @@ def model_round_trip(spark: SparkSession, root: str, k: int = 23) -> DataFrame:
     rows, dictionary = prepared_modelling_rows(spark, root)
     rows = rows.select("record_id", "split", "label", *numeric, *categorical)
     rows = materialize(spark, rows, dataset_dir(spark, root, "round_trip_rows"))
-    model = Pipeline(stages=[*fe.featurizer_stages(numeric, categorical), clu.kmeans(k)]).fit(
-        rows.where(F.col("split") == "train"))
+    model = fit_chain(rows.where(F.col("split") == "train"), numeric, categorical, clu.Candidate("euclidean", k))
     folder = dataset_dir(spark, root, "bundles", f"kmeans_k{k}")
     save_model(spark, f"{folder}/model", model)
     SnapshotTable(spark, f"{folder}/dictionary").commit(dictionary.coalesce(1), "dictionary")

@@ -168,6 +168,12 @@ def test_round_trip_scores_identically(spark, sf0001):
     assert (out["cluster_before"] == out["cluster_after"]).all()
 
 
+def test_round_trip_fits_the_same_even_partitions_as_the_plain_fit(spark, sf0001):
+    trip = models.model_round_trip(spark, sf0001).where("split = 'train'").groupBy("cluster_before").count().toPandas()
+    plain = models.kmeans_fit(spark, sf0001).where("n_train > 0").toPandas()
+    assert dict(zip(trip["cluster_before"], trip["count"])) == dict(zip(plain["cluster_id"], plain["n_train"]))
+
+
 def test_tune_picks_the_best_candidate(spark, sf0001):
     out = models.kmeans_tune(spark, sf0001).toPandas()
     assert len(out) == 8
