@@ -55,6 +55,25 @@ def test_same_model_from_other_input_partitions(spark, sf0001):
     assert np.allclose(*centres, atol=1e-9)
 
 
+def test_fits_share_the_dealt_rows(spark):
+    """Several fits read the training rows once, and their models are those of separate fits."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def point(i):
+        read.add(1)
+        return [float(i % 7), float(i % 11), float(i % 13) + 1]
+
+    rows = spark.range(500).select(F.col("id").alias("record_id"), array_to_vector(point("id")).alias("features"))
+    candidates = [clu.Candidate("euclidean", k, seed=seed) for k, seed in ((3, 42), (5, 42), (5, 43))]
+    fitted = clu.fit_candidates(rows, candidates)
+    assert read.value == 500
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    for c, model in zip(candidates, fitted):
+        alone = clu.kmeans(c.k, seed=c.seed).fit(clu.even_partitions(rows))
+        assert np.allclose(model.clusterCenters(), alone.clusterCenters(), atol=1e-12)
+
+
 def test_weekly_retrain_backtest(spark, odd):
     rows = detectors.weekly_retrain_backtest(spark, odd).collect()
     table = prepared_modelling_rows(spark, odd, with_dictionary=False)[0].select(
