@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from flowlens.operators import metrics as met
 from flowlens.operators import profiles as prof
 from flowlens.operators.assign import assign_to_centroids
 from flowlens.operators.records import scoring_rows
+from flowlens.operators.topics import OnlineLDA
 from flowlens.plans.common import CENTROIDS, dataset_dir, feed, materialize, prepared_modelling_rows
 from flowlens.plans.feed import CURRENT_RECORDS_SQL
 from flowlens.plans.saved_model import DETECTION_MODEL, NUMERIC_SQL_COLUMNS, mapping_for
@@ -459,8 +460,7 @@ def refit_with_swapped_estimator(spark: SparkSession, root: str) -> DataFrame:
                    Pipeline(stages=[*fe.featurizer_stages(numeric, categorical), clu.kmeans(k)]))
     chain = Pipeline.load(current_model_path(spark, f"{folder}/kmeans_chain"))
     stages = chain.getStages()
-    swapped = Pipeline(stages=[*stages[:-1], LDA(k=k, maxIter=20, seed=42, optimizer="online",
-                                                 featuresCol="features", topicDistributionCol="topic_vec")])
+    swapped = Pipeline(stages=[*stages[:-1], OnlineLDA(k)])
     rows, _ = prepared_modelling_rows(spark, root, with_dictionary=False)
     rows = rows.select("record_id", "split", *numeric, *categorical)
     require_non_negative(rows, numeric)
